@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tickstats.functions.columns import seq_of_key
 from tickstats.operators.hourly import merge_summaries
+from tickstats.operators.ingest import TICKS_SQL
 
 
 def unknown_exchange_ticks(ticks: DataFrame, exchanges: DataFrame) -> DataFrame:
@@ -106,7 +107,49 @@ def latest_price_per_instrument(summaries: DataFrame) -> DataFrame:
     )
 
 
+# DuckDB SQL stating what each check returns, over views ``tick_feed``,
+# ``instruments`` and ``exchanges``.
+UNKNOWN_EXCHANGE_TICKS_SQL = TICKS_SQL + """
+SELECT exchange, count(*) AS n_ticks, count(DISTINCT instrument_id) AS n_instruments,
+       min(ts) AS first_ts, max(ts) AS last_ts
+FROM ticks WHERE exchange NOT IN (SELECT exchange FROM exchanges) GROUP BY exchange
+"""
+
+UNKNOWN_INSTRUMENT_TICKS_SQL = TICKS_SQL + """
+SELECT t.instrument_id,
+       CASE WHEN max(m.instrument_id) IS NULL THEN 'unknown' ELSE 'type_mismatch' END AS problem,
+       count(*) AS n_ticks,
+       count(*) FILTER (WHERE m.instrument_id IS NOT NULL AND t.sec_type IS DISTINCT FROM m.sec_type) AS n_mismatch,
+       min(t.ts) AS first_ts, max(t.ts) AS last_ts
+FROM ticks t LEFT JOIN instruments m ON t.instrument_id = m.instrument_id
+GROUP BY t.instrument_id
+HAVING max(m.instrument_id) IS NULL
+    OR count(*) FILTER (WHERE t.sec_type IS DISTINCT FROM m.sec_type) > 0
+"""
+
+INSTRUMENT_TICK_TOTALS_SQL = TICKS_SQL + """
+SELECT instrument_id, any_value(exchange) AS exchange, count(*) AS n_ticks,
+       count(DISTINCT (trade_date, hour)) AS n_hours, count(DISTINCT trade_date) AS n_days,
+       min(ts) AS first_ts, max(ts) AS last_ts
+FROM ticks GROUP BY instrument_id
+"""
+
+LATEST_PRICE_PER_INSTRUMENT_SQL = TICKS_SQL + """
+, ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY instrument_id ORDER BY ts DESC, seq DESC) AS rn,
+         row_number() OVER (PARTITION BY instrument_id ORDER BY sec_type IS NULL, ts DESC, seq DESC) AS typed_rn
+  FROM ticks
+)
+SELECT a.instrument_id, CASE WHEN b.sec_type IS NULL THEN NULL ELSE b.sec_type END AS sec_type,
+       a.ts AS last_ts, a.price AS last_price, a.seq AS last_seq
+FROM ordered a JOIN ordered b ON a.instrument_id = b.instrument_id AND a.rn = 1 AND b.typed_rn = 1
+"""
+
 __all__ = [
+    "INSTRUMENT_TICK_TOTALS_SQL",
+    "LATEST_PRICE_PER_INSTRUMENT_SQL",
+    "UNKNOWN_EXCHANGE_TICKS_SQL",
+    "UNKNOWN_INSTRUMENT_TICKS_SQL",
     "instrument_tick_totals",
     "latest_price_per_instrument",
     "merge_summaries",

@@ -21,7 +21,7 @@ from tickstats.functions.columns import (
     tick_timestamp,
     trade_date_of,
 )
-from tickstats.functions.validation import reject_reason, time_is_valid
+from tickstats.functions.validation import reject_reason
 from tickstats.schema import TICK_COLUMNS
 
 _RAW_FIELDS = ["id", "sec_type", "last", "trading_time", "trading_date"]
@@ -163,7 +163,7 @@ WITH events AS (
                         '^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9][.][0-9]{3}\z'), false) THEN 'bad_time'
     END AS reason
   FROM flat
-), ticks AS (
+), typed AS (
   SELECT id AS instrument_id,
          regexp_extract(id, '(?s)^(.+)[.]([^.]+)\z', 1) AS symbol,
          regexp_extract(id, '(?s)^(.+)[.]([^.]+)\z', 2) AS exchange,
@@ -173,12 +173,13 @@ WITH events AS (
               AS TIMESTAMP) AS ts,
          seq, batch_id
   FROM checked WHERE reason IS NULL
+), ticks AS (
+  SELECT *, CAST(ts AS DATE) AS trade_date, CAST(hour(ts) AS INTEGER) AS hour FROM typed
 )
 """
 
 TICK_TABLE_SQL = TICKS_SQL + """
-SELECT instrument_id, symbol, exchange, sec_type, price, ts, CAST(ts AS DATE) AS trade_date,
-       CAST(hour(ts) AS INTEGER) AS hour, seq, batch_id
+SELECT instrument_id, symbol, exchange, sec_type, price, ts, trade_date, hour, seq, batch_id
 FROM ticks
 """
 
@@ -223,6 +224,5 @@ __all__ = [
     "reconciliation_report",
     "row_is_valid",
     "split_events",
-    "time_is_valid",
     "typed_ticks",
 ]

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickstats.operators.hourly import summarize_hours
-from tickstats.operators.ingest import land_ticks
+from tickstats.operators.ingest import TICKS_SQL, land_ticks
 from tickstats.operators.ranking import BOTTOM, TOP
 from tickstats.plans import reports as rp
 from tickstats.schema import HOURLY_STATS_SCHEMA, MOVERS_SCHEMA, QUARTILES_SCHEMA
@@ -76,3 +76,19 @@ def report_csv_roundtrip(hourly: DataFrame, path: str) -> DataFrame:
     """Write the hourly report as one headed CSV folder and read it back typed."""
     write_report_csv(hourly, path, sort_by=["trade_date", "hour", "instrument_id"])
     return read_report_csv(hourly.sparkSession, path, HOURLY_STATS_SCHEMA)
+
+
+# DuckDB SQL stating the rows each report folder holds after a run.
+RUN_ALL_REPORTS_SQL = TICKS_SQL + rp.HOURLY_STATS_CTE + rp.HOURLY_LAST_CTE + rp.DAILY_CHANGE_CTE + """
+SELECT 'hourly_price_stats' AS report, count(*) AS n_rows FROM hourly_stats
+UNION ALL
+SELECT 'daily_top_movers', count(*) FROM (
+  SELECT row_number() OVER (PARTITION BY trade_date ORDER BY mean_change DESC, instrument_id) AS r
+  FROM change_stats) WHERE r <= 5
+UNION ALL
+SELECT 'daily_bottom_movers', count(*) FROM (
+  SELECT row_number() OVER (PARTITION BY trade_date ORDER BY mean_change ASC, instrument_id) AS r
+  FROM change_stats) WHERE r <= 5
+UNION ALL
+SELECT 'exchange_change_quartiles', count(*) FROM quartiles
+"""
