@@ -16,6 +16,7 @@ from tickstats.operators.ranking import BOTTOM, TOP, nest_ranked
 from tickstats.plans import dashboards as db
 from tickstats.plans import exports as ex
 from tickstats.plans import reports as rp
+from tickstats.plans import incremental as inc
 from tickstats.plans.batch import report_csv_roundtrip as _roundtrip
 from tickstats.plans.batch import run_all_reports as _run_all
 from tickstats.plans.sql import hourly_price_stats_sql as _hourly_sql
@@ -290,3 +291,31 @@ def export_movers_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_quartile_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = ex.quartile_documents(rp.exchange_change_quartiles(ticks(spark, data_dir)))
     return ex.export_documents(docs, _collection(spark, "exchange_change_quartiles"))
+
+
+# Incremental landing
+
+
+FILES_PER_GROUP = 4
+
+
+def incremental_ingest_tick_feed(
+    spark: SparkSession, data_dir: str, store_root: str | None = None
+) -> DataFrame:
+    """Land the feed file by file in landing order; returns the tick table after every file."""
+    store = inc.TickStore(store_root or fresh_output_dir(spark, "tick_store"))
+    batches = read_feed_batches(spark, table_path(data_dir, "feed_batches"))
+    inc.ingest_incrementally(feed(spark, data_dir), batches, store, files_per_group=FILES_PER_GROUP)
+    return inc.read_ticks(spark, store)
+
+
+def refresh_reports_incremental(
+    spark: SparkSession, data_dir: str, store_root: str | None = None
+) -> DataFrame:
+    """Land files in groups and refresh the default reports for the days each group touches."""
+    store = inc.TickStore(store_root or fresh_output_dir(spark, "report_store"))
+    batches = read_feed_batches(spark, table_path(data_dir, "feed_batches"))
+    inc.ingest_incrementally(
+        feed(spark, data_dir), batches, store, files_per_group=FILES_PER_GROUP, refresh_reports=True
+    )
+    return inc.stored_report_counts(spark, store)

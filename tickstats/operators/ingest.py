@@ -138,15 +138,29 @@ def reconciliation_report(per_file: DataFrame, batches: DataFrame) -> DataFrame:
 
 # DuckDB SQL over a view ``tick_feed`` that states what the tick table holds.
 # Other reference queries build on it as a common table expression.
-TICKS_SQL = r"""
-WITH events AS (
+_EVENTS_BY_BATCH_SQL = r"""
+events AS (
   SELECT seq, min(batch_id) AS batch_id,
          arg_min({'id': id, 'sec_type': sec_type, 'last': last, 'trading_time': trading_time,
                   'trading_date': trading_date},
                  {'r': received_at, 'b': batch_id, 'id': id, 'sec_type': sec_type, 'last': last,
                   'trading_time': trading_time, 'trading_date': trading_date}) AS r
   FROM tick_feed GROUP BY seq
-), flat AS (
+)"""
+
+# The same events when "first" means the first file in landing order; rows of
+# files missing from feed_batches are left out.
+EVENTS_BY_LANDING_SQL = r"""
+events AS (
+  SELECT f.seq, arg_min(f.batch_id, {'l': b.landed_at, 'b': f.batch_id}) AS batch_id,
+         arg_min({'id': f.id, 'sec_type': f.sec_type, 'last': f.last, 'trading_time': f.trading_time,
+                  'trading_date': f.trading_date},
+                 {'l': b.landed_at, 'b': f.batch_id, 'r': f.received_at, 'id': f.id, 'sec_type': f.sec_type,
+                  'last': f.last, 'trading_time': f.trading_time, 'trading_date': f.trading_date}) AS r
+  FROM tick_feed f JOIN feed_batches b ON f.batch_id = b.batch_id GROUP BY f.seq
+)"""
+
+_TICKS_REST_SQL = r""", flat AS (
   SELECT seq, batch_id, r.id AS id, r.sec_type AS sec_type, r.last AS last,
          r.trading_time AS trading_time, r.trading_date AS trading_date FROM events
 ), checked AS (
@@ -178,6 +192,14 @@ WITH events AS (
 )
 """
 
+
+def ticks_sql(events_sql: str = _EVENTS_BY_BATCH_SQL) -> str:
+    """Common table expressions ending in ``ticks``, the tick table, for a given events rule."""
+    return "WITH " + events_sql + _TICKS_REST_SQL
+
+
+TICKS_SQL = ticks_sql()
+
 TICK_TABLE_SQL = TICKS_SQL + """
 SELECT instrument_id, symbol, exchange, sec_type, price, ts, trade_date, hour, seq, batch_id
 FROM ticks
