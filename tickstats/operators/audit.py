@@ -86,18 +86,40 @@ def instrument_tick_totals(summaries: DataFrame) -> DataFrame:
     )
 
 
-def latest_price_per_instrument(summaries: DataFrame) -> DataFrame:
-    """Each instrument's latest tick by ts, then seq, and its latest known security type.
+def latest_entries(summaries: DataFrame) -> DataFrame:
+    """Per instrument, its latest tick and latest typed tick, with their ordering keys.
 
-    Columns: instrument_id, sec_type, last_ts, last_price, last_seq.
+    Entries merge: :func:`merge_latest_entries` over the union of two entry
+    sets equals the entries of the union of their summaries.
     """
     typed_key = F.when(F.col("sec_type").isNotNull(), F.col("last_key"))
-    latest = summaries.groupBy("instrument_id").agg(
+    return summaries.groupBy("instrument_id").agg(
         F.max("last_key").alias("last_key"),
         F.max("last_ts").alias("last_ts"),
         F.max_by("close_price", "last_key").alias("last_price"),
+        F.max(typed_key).alias("typed_key"),
         F.max_by("sec_type", typed_key).alias("sec_type"),
     )
+
+
+def merge_latest_entries(entries: DataFrame) -> DataFrame:
+    """Fold several entries per instrument into one, keeping the later tick."""
+    merged = entries.groupBy("instrument_id").agg(
+        F.max("last_key").alias("last_key"),
+        F.max("last_ts").alias("last_ts"),
+        F.max_by("last_price", "last_key").alias("last_price"),
+        F.max("typed_key").alias("typed_key"),
+        F.max_by("sec_type", "typed_key").alias("sec_type"),
+    )
+    return merged.withColumn("last_seq", seq_of_key("last_key"))
+
+
+def latest_price_per_instrument(summaries: DataFrame) -> DataFrame:
+    """Each instrument's latest tick by ts, then seq, and its latest known security type.
+
+    Columns: instrument_id, sec_type, last_ts, last_price, last_seq.
+    """
+    latest = latest_entries(summaries)
     return latest.select(
         "instrument_id",
         "sec_type",
@@ -151,7 +173,9 @@ __all__ = [
     "UNKNOWN_EXCHANGE_TICKS_SQL",
     "UNKNOWN_INSTRUMENT_TICKS_SQL",
     "instrument_tick_totals",
+    "latest_entries",
     "latest_price_per_instrument",
+    "merge_latest_entries",
     "merge_summaries",
     "unknown_exchange_ticks",
     "unknown_instrument_ticks",
