@@ -20,10 +20,18 @@ from tickstats.plans import incremental as inc
 from tickstats.plans.batch import report_csv_roundtrip as _roundtrip
 from tickstats.plans.batch import run_all_reports as _run_all
 from tickstats.plans.sql import hourly_price_stats_sql as _hourly_sql
-from tickstats.schema import TICK_COLUMNS
+from tickstats.schema import (
+    HOURLY_STATS_SCHEMA,
+    MOVERS_SCHEMA,
+    QUARTILES_SCHEMA,
+    SAMPLE_MOVERS_SCHEMA,
+    TICK_COLUMNS,
+)
 from tickstats.session import cut_lineage, fresh_output_dir, output_root
 from tickstats.sources.feed import read_feed, read_feed_batches, read_table, table_path
-from tickstats.sources.report_csv import write_report_csv
+from tickstats.sources.report_csv import read_report_csv, write_report_csv
+
+HOURLY_SORT = ["trade_date", "hour", "instrument_id"]
 
 
 def feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,20 +94,27 @@ def latest_price_per_instrument(spark: SparkSession, data_dir: str) -> DataFrame
 # Hourly reports
 
 
+def _write_and_read_back(
+    spark: SparkSession, report: DataFrame, name: str, schema, sort_by: list[str], single_file: bool = False
+) -> DataFrame:
+    """Write a report as headed CSV to a fresh folder and return what was written."""
+    path = fresh_output_dir(spark, name)
+    write_report_csv(report, path, sort_by=sort_by, single_file=single_file)
+    return read_report_csv(spark, path, schema)
+
+
 def hourly_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly Paris equity price report, also written as headed CSV (overwriting)."""
+    """Hourly Paris equity price report, written as headed CSV (overwriting) and read back."""
     report = rp.hourly_price_stats(ticks(spark, data_dir))
-    path = fresh_output_dir(spark, "hourly_price_stats")
-    write_report_csv(report, path, sort_by=["trade_date", "hour", "instrument_id"])
-    return report
+    return _write_and_read_back(spark, report, "hourly_price_stats", HOURLY_STATS_SCHEMA, HOURLY_SORT)
 
 
 def hourly_price_stats_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly report through SQL, written in its order as one headed CSV file."""
+    """The hourly report through SQL, written in its order as one headed CSV file and read back."""
     report = _hourly_sql(ticks(spark, data_dir))
-    write_report_csv(report, fresh_output_dir(spark, "hourly_price_stats_sql"), single_file=True,
-                     sort_by=["trade_date", "hour", "instrument_id"])
-    return report
+    return _write_and_read_back(
+        spark, report, "hourly_price_stats_sql", HOURLY_STATS_SCHEMA, HOURLY_SORT, single_file=True
+    )
 
 
 def hourly_price_stats_all_markets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,8 +154,8 @@ def daily_change_moments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _write_movers(spark: SparkSession, report: DataFrame, name: str) -> DataFrame:
-    write_report_csv(report, fresh_output_dir(spark, name), sort_by=["trade_date", "rank"])
-    return report
+    schema = MOVERS_SCHEMA if "n_prices" in report.columns else SAMPLE_MOVERS_SCHEMA
+    return _write_and_read_back(spark, report, name, schema, ["trade_date", "rank"])
 
 
 def daily_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,16 +213,16 @@ def daily_open_close(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exchange_change_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     report = rp.exchange_change_quartiles(ticks(spark, data_dir), "exact")
-    write_report_csv(report, fresh_output_dir(spark, "exchange_change_quartiles"),
-                     sort_by=["trade_date", "exchange"])
-    return report
+    return _write_and_read_back(
+        spark, report, "exchange_change_quartiles", QUARTILES_SCHEMA, ["trade_date", "exchange"]
+    )
 
 
 def exchange_change_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     report = rp.exchange_change_quartiles(ticks(spark, data_dir), "approx")
-    write_report_csv(report, fresh_output_dir(spark, "exchange_change_quartiles_approx"),
-                     sort_by=["trade_date", "exchange"])
-    return report
+    return _write_and_read_back(
+        spark, report, "exchange_change_quartiles_approx", QUARTILES_SCHEMA, ["trade_date", "exchange"]
+    )
 
 
 def exchange_change_quartiles_collapsed(spark: SparkSession, data_dir: str) -> DataFrame:

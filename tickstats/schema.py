@@ -113,6 +113,17 @@ MOVERS_SCHEMA = T.StructType(
     ]
 )
 
+SAMPLE_MOVERS_SCHEMA = T.StructType(
+    [
+        T.StructField("trade_date", T.DateType()),
+        T.StructField("instrument_id", T.StringType()),
+        T.StructField("mean_change", T.DoubleType()),
+        T.StructField("stddev_change", T.DoubleType()),
+        T.StructField("n_events", T.LongType()),
+        T.StructField("rank", T.IntegerType()),
+    ]
+)
+
 QUARTILES_SCHEMA = T.StructType(
     [
         T.StructField("trade_date", T.DateType()),
