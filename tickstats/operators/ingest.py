@@ -3,9 +3,10 @@
 Rows sharing a ``seq`` are one event.  The event's row is its earliest landed
 row (by ``received_at``, then ``batch_id``, then content), so a resend or an
 exact repeat never creates a second tick, and the event's ``batch_id`` is the
-smallest among its rows.  A single hash-partitioned aggregation on ``seq`` does
-the deduplication; ``seq`` values never cluster, so the shuffle stays even
-however skewed the instruments are.
+smallest among its rows.  A single hash shuffle on ``seq`` does the
+deduplication; ``seq`` values never cluster, so the shuffle stays even however
+skewed the instruments are, and validation and typing run after it, spread
+over every shuffle partition.
 """
 
 from __future__ import annotations
@@ -41,7 +42,10 @@ def feed_events(feed: DataFrame, batch_order: DataFrame | None = None) -> DataFr
     else:
         first_file = F.min("batch_id")
         row_order = F.struct("received_at", "batch_id", *_RAW_FIELDS)
-    events = feed.groupBy("seq").agg(
+    # Repeats are rare, so a map-side partial aggregate would sort every row
+    # for almost no reduction: hash-partition on seq first and aggregate once
+    # after the single shuffle.
+    events = feed.repartition("seq").groupBy("seq").agg(
         first_file.alias("batch_id"), F.min(row_order).alias("row")
     )
     events = events.select("seq", "batch_id", *[F.col("row").getField(c).alias(c) for c in _RAW_FIELDS])
