@@ -3,18 +3,20 @@
 The exact form takes the sorted element at 1-based rank ``floor(n*p) + 1``
 (capped at ``n``), with no interpolation.  Equal values are counted once per
 group first, so a value shared by many rows (a zero change, say) is one row
-in the ranking, and the running count over the group's distinct values finds
-each rank.  The sketch form is Spark's ``percentile_approx``, whose buffer is a
-bounded-size summary merged map-side.
+in the ranking, and a running count over the group's distinct values, spread
+over many tasks, finds each rank.  The sketch form is Spark's
+``percentile_approx``, whose buffer is a bounded-size summary merged map-side.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickstats.operators.positions import join_small, running_position
+
 QUARTILES = (0.25, 0.5, 0.75)
 QUARTILE_NAMES = ("p25", "p50", "p75")
 DEFAULT_ACCURACY = 10000
@@ -29,6 +31,9 @@ def exact_percentiles(
 ) -> DataFrame:
     """Element at rank ``min(floor(n*p) + 1, n)`` of each group's sorted values.
 
+    Equal values are counted once per group, then the running count over the
+    group's distinct values, computed across many tasks by
+    :func:`~tickstats.operators.positions.running_position`, locates each rank.
     Columns: the group columns, one double per name, and ``n`` (the group's
     number of non-null values).
     """
@@ -37,15 +42,9 @@ def exact_percentiles(
         .groupBy(*group_cols, value_col)
         .agg(F.count(F.lit(1)).alias("_c"))
     )
-    running = (
-        Window.partitionBy(*group_cols)
-        .orderBy(value_col)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    whole = Window.partitionBy(*group_cols)
-    ranked = counts.withColumn("_cum", F.sum("_c").over(running)).withColumn(
-        "_n", F.sum("_c").over(whole)
-    )
+    placed = running_position(counts, group_cols, [F.col(value_col).asc()], "_c", "_cum")
+    sizes = placed.groupBy(*group_cols).agg(F.max("_cum").alias("_n"))
+    ranked = join_small(placed, sizes, group_cols)
     picks = []
     for p, name in zip(probs, names, strict=True):
         target = F.least(F.floor(F.col("_n") * F.lit(p)) + 1, F.col("_n"))

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickstats.operators.positions import running_position
+
 TOP, BOTTOM = "top", "bottom"
 
 
@@ -47,11 +49,16 @@ def rank_within_group(
     metric: str,
     tie_break: str = "instrument_id",
 ) -> DataFrame:
-    """Adds ``rank_desc`` and ``rank_asc``: gapless positions by ``metric`` in both directions."""
-    w_desc = Window.partitionBy(*group_cols).orderBy(*_order(metric, TOP, tie_break))
-    w_asc = Window.partitionBy(*group_cols).orderBy(*_order(metric, BOTTOM, tie_break))
-    return df.withColumn("rank_desc", F.row_number().over(w_desc).cast("int")).withColumn(
-        "rank_asc", F.row_number().over(w_asc).cast("int")
+    """Adds ``rank_desc`` and ``rank_asc``: gapless positions by ``metric`` in both directions.
+
+    ``tie_break`` must be unique within a group.  The positions come from
+    range-partitioned running counts, so a group of any size is ranked by many
+    tasks rather than one.
+    """
+    desc = running_position(df, group_cols, _order(metric, TOP, tie_break), out_col="rank_desc")
+    both = running_position(desc, group_cols, _order(metric, BOTTOM, tie_break), out_col="rank_asc")
+    return both.withColumn("rank_desc", F.col("rank_desc").cast("int")).withColumn(
+        "rank_asc", F.col("rank_asc").cast("int")
     )
 
 
