@@ -106,3 +106,8 @@ def exact_mean(total: str | Column, count: str | Column) -> Column:
 def document_id(*parts: Column) -> Column:
     """A composite document key: the parts joined with ':'."""
     return F.concat_ws(":", *parts)
+
+
+def document_id_part(doc_id: str | Column, index: int) -> Column:
+    """The ``index``-th (1-based) part of a ':'-joined document key, null when absent."""
+    return F.split_part(_col(doc_id), F.lit(":"), F.lit(index))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickstats.functions.columns import exact_mean, offset_in_hour, order_key
+from tickstats.operators.filters import filter_market
 
 HOUR_KEYS = ["instrument_id", "exchange", "trade_date", "hour"]
 DAY_KEYS = ["instrument_id", "exchange", "trade_date"]
@@ -68,11 +69,7 @@ def hourly_price_stats(
     exactly (``None`` keeps every value).  Columns: trade_date, hour,
     instrument_id, min_price, max_price, mean_price, n_ticks.
     """
-    selected = summaries
-    if exchange is not None:
-        selected = selected.filter(F.col("exchange") == F.lit(exchange))
-    if sec_type is not None:
-        selected = selected.filter(F.col("sec_type") == F.lit(sec_type))
+    selected = filter_market(summaries, exchange, sec_type)
     hours = merge_summaries(selected, ["trade_date", "hour", "instrument_id", "exchange"])
     return hours.select(
         "trade_date",

@@ -83,3 +83,8 @@ def nest_ranked(
         F.array_sort(F.collect_list(F.struct(rank_col, *fields))).alias(list_name)
     )
     return gathered
+
+
+def flatten_ranked(nested: DataFrame, group_cols: Sequence[str], list_name: str) -> DataFrame:
+    """One row per element of each group's ranked list, its fields as columns."""
+    return nested.select(*group_cols, F.inline(F.col(list_name)))
