@@ -28,25 +28,36 @@ from tickstats.schema import TICK_COLUMNS
 _RAW_FIELDS = ["id", "sec_type", "last", "trading_time", "trading_date"]
 
 
+def content_order() -> list:
+    """Columns ordering rows of one seq by content, with no nulls: nulls sort first."""
+    cols = []
+    for c in _RAW_FIELDS:
+        cols += [F.col(c).isNotNull(), F.coalesce(F.col(c), F.lit(""))]
+    return cols
+
+
 def feed_events(feed: DataFrame, batch_order: DataFrame | None = None) -> DataFrame:
     """One row per distinct ``seq``: the event's first landed row and its reject reason.
 
     ``batch_order`` (``batch_id``, ``landed_at``) switches "first" from the
     smallest ``batch_id`` to the first file in landing order; rows whose file is
-    not listed there are left out.
+    not listed there are left out.  Rows that tie on arrival are ordered by
+    content, each field with nulls first, so the choice never depends on the
+    order rows are read in.
     """
     if batch_order is not None:
         feed = feed.join(batch_order.select("batch_id", "landed_at"), "batch_id", "inner")
         first_file = F.min(F.struct("landed_at", "batch_id")).getField("batch_id")
-        row_order = F.struct("landed_at", "batch_id", "received_at", *_RAW_FIELDS)
+        arrival = [F.col("landed_at"), F.col("batch_id"), F.col("received_at")]
     else:
         first_file = F.min("batch_id")
-        row_order = F.struct("received_at", "batch_id", *_RAW_FIELDS)
+        arrival = [F.col("received_at"), F.col("batch_id")]
+    row_order = F.struct(*arrival, *content_order(), F.struct(*_RAW_FIELDS).alias("payload"))
     # Repeats are rare, so a map-side partial aggregate would sort every row
     # for almost no reduction: hash-partition on seq first and aggregate once
     # after the single shuffle.
     events = feed.repartition("seq").groupBy("seq").agg(
-        first_file.alias("batch_id"), F.min(row_order).alias("row")
+        first_file.alias("batch_id"), F.min(row_order).getField("payload").alias("row")
     )
     events = events.select("seq", "batch_id", *[F.col("row").getField(c).alias(c) for c in _RAW_FIELDS])
     return events.withColumn("reason", reject_reason())
@@ -140,6 +151,14 @@ def reconciliation_report(per_file: DataFrame, batches: DataFrame) -> DataFrame:
     )
 
 
+def content_key_sql(prefix: str = "") -> str:
+    """DuckDB struct fields ordering rows by content like :func:`content_order`."""
+    parts = []
+    for i, c in enumerate(_RAW_FIELDS):
+        parts.append(f"'n{i}': {prefix}{c} IS NOT NULL, 'v{i}': coalesce({prefix}{c}, '')")
+    return ", ".join(parts)
+
+
 # DuckDB SQL over a view ``tick_feed`` that states what the tick table holds.
 # Other reference queries build on it as a common table expression.
 _EVENTS_BY_BATCH_SQL = r"""
@@ -147,10 +166,9 @@ events AS (
   SELECT seq, min(batch_id) AS batch_id,
          arg_min({'id': id, 'sec_type': sec_type, 'last': last, 'trading_time': trading_time,
                   'trading_date': trading_date},
-                 {'r': received_at, 'b': batch_id, 'id': id, 'sec_type': sec_type, 'last': last,
-                  'trading_time': trading_time, 'trading_date': trading_date}) AS r
+                 {'r': received_at, 'b': batch_id, {CONTENT_KEY}}) AS r
   FROM tick_feed GROUP BY seq
-)"""
+)""".replace("{CONTENT_KEY}", content_key_sql())
 
 # The same events when "first" means the first file in landing order; rows of
 # files missing from feed_batches are left out.
@@ -159,10 +177,9 @@ events AS (
   SELECT f.seq, arg_min(f.batch_id, {'l': b.landed_at, 'b': f.batch_id}) AS batch_id,
          arg_min({'id': f.id, 'sec_type': f.sec_type, 'last': f.last, 'trading_time': f.trading_time,
                   'trading_date': f.trading_date},
-                 {'l': b.landed_at, 'b': f.batch_id, 'r': f.received_at, 'id': f.id, 'sec_type': f.sec_type,
-                  'last': f.last, 'trading_time': f.trading_time, 'trading_date': f.trading_date}) AS r
+                 {'l': b.landed_at, 'b': f.batch_id, 'r': f.received_at, {CONTENT_KEY_F}}) AS r
   FROM tick_feed f JOIN feed_batches b ON f.batch_id = b.batch_id GROUP BY f.seq
-)"""
+)""".replace("{CONTENT_KEY_F}", content_key_sql("f."))
 
 _TICKS_REST_SQL = r""", flat AS (
   SELECT seq, batch_id, r.id AS id, r.sec_type AS sec_type, r.last AS last,
