@@ -43,3 +43,18 @@ def test_hourly_summaries_use_partial_hash_aggregation(spark):
 def test_top_k_is_limited_before_the_shuffle(spark):
     plan = _plan(rp.daily_movers(jobs.ticks(spark, data_dir("sf0.001")), "top"))
     assert "WindowGroupLimit" in plan
+
+
+def _shuffles(df) -> int:
+    import re
+
+    return len(re.findall(r"Exchange (hashpartitioning|rangepartitioning|SinglePartition)", _plan(df)))
+
+
+def test_shuffle_counts(spark):
+    ticks = jobs.ticks(spark, data_dir("sf0.001"))
+    # One shuffle deduplicates on seq, one summarises hours.
+    assert _shuffles(rp.hourly_price_stats(ticks)) == 2
+    # Plus the instrument-day window and the top-k per day.
+    assert _shuffles(rp.daily_movers(ticks, "top")) == 4
+    assert _shuffles(rp.adjacent_hour_movers(ticks, "top")) == 4

@@ -43,9 +43,15 @@ def ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly summaries kept apart per security type."""
     return hourly.summarize_hours(ticks(spark, data_dir))
 
 
+def hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly summaries over every security type, one row per instrument-hour."""
+    return hourly.summarize_hours(ticks(spark, data_dir), by_type=False)
+
+
 # Ingest and feed checks
 
 
@@ -83,8 +89,13 @@ def unknown_exchange_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.unknown_exchange_ticks(ticks(spark, data_dir), exchanges)
 
 
+def exchange_session_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    exchanges = read_table(spark, table_path(data_dir, "exchanges"))
+    return audit.exchange_session_activity(ticks(spark, data_dir), exchanges)
+
+
 def instrument_tick_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audit.instrument_tick_totals(summaries(spark, data_dir))
+    return audit.instrument_tick_totals(hours(spark, data_dir))
 
 
 def latest_price_per_instrument(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,19 +133,19 @@ def hourly_price_stats_all_markets(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def hourly_last_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hourly.hourly_last_price(summaries(spark, data_dir)).drop("exchange")
+    return hourly.hourly_last_price(hours(spark, data_dir)).drop("exchange")
 
 
 def hourly_mean_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hourly.hourly_mean_price(summaries(spark, data_dir)).drop("exchange", "last_ts")
+    return hourly.hourly_mean_price(hours(spark, data_dir)).drop("exchange", "last_ts")
 
 
 def hourly_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return changes.hourly_price_changes(summaries(spark, data_dir)).drop("exchange")
+    return changes.hourly_price_changes(hours(spark, data_dir)).drop("exchange")
 
 
 def adjacent_hour_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return changes.adjacent_hour_changes(summaries(spark, data_dir)).drop("exchange")
+    return changes.adjacent_hour_changes(hours(spark, data_dir)).drop("exchange")
 
 
 # Daily statistics and movers
@@ -145,11 +156,11 @@ def daily_change_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_change_stats_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    return changes.daily_change_stats_sample(summaries(spark, data_dir)).drop("exchange")
+    return changes.daily_change_stats_sample(hours(spark, data_dir)).drop("exchange")
 
 
 def daily_change_moments(spark: SparkSession, data_dir: str) -> DataFrame:
-    moments = changes.daily_change_moments(changes.hourly_price_changes(summaries(spark, data_dir)))
+    moments = changes.daily_change_moments(changes.hourly_price_changes(hours(spark, data_dir)))
     return moments.drop("exchange")
 
 
@@ -185,7 +196,7 @@ def rank_within_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_movers_nested(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = summaries(spark, data_dir)
+    s = hours(spark, data_dir)
     fields = ["instrument_id", "mean_change", "stddev_change", "n_prices"]
     top = nest_ranked(rp.daily_movers(side=TOP, summaries=s), ["trade_date"], fields, "top")
     bottom = nest_ranked(rp.daily_movers(side=BOTTOM, summaries=s), ["trade_date"], fields, "bottom")
@@ -257,7 +268,7 @@ def most_active_instruments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def movers_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = summaries(spark, data_dir)
+    s = hours(spark, data_dir)
     return db.movers_overview(rp.daily_movers(side=TOP, summaries=s), rp.daily_movers(side=BOTTOM, summaries=s))
 
 
@@ -298,7 +309,7 @@ def export_report_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_movers_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = summaries(spark, data_dir)
+    s = hours(spark, data_dir)
     docs = ex.movers_documents(rp.daily_movers(side=TOP, summaries=s), rp.daily_movers(side=BOTTOM, summaries=s))
     return ex.export_documents(docs, _collection(spark, "daily_movers"))
 

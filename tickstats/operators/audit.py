@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tickstats.functions.columns import seq_of_key
 from tickstats.operators.hourly import merge_summaries
 from tickstats.operators.ingest import TICKS_SQL
+from tickstats.operators.positions import join_small
 
 
 def unknown_exchange_ticks(ticks: DataFrame, exchanges: DataFrame) -> DataFrame:
@@ -172,6 +173,8 @@ __all__ = [
     "LATEST_PRICE_PER_INSTRUMENT_SQL",
     "UNKNOWN_EXCHANGE_TICKS_SQL",
     "UNKNOWN_INSTRUMENT_TICKS_SQL",
+    "EXCHANGE_SESSION_ACTIVITY_SQL",
+    "exchange_session_activity",
     "instrument_tick_totals",
     "latest_entries",
     "latest_price_per_instrument",
@@ -180,3 +183,49 @@ __all__ = [
     "unknown_exchange_ticks",
     "unknown_instrument_ticks",
 ]
+
+
+def exchange_session_activity(ticks: DataFrame, exchanges: DataFrame) -> DataFrame:
+    """Per exchange and trading day: ticks inside and outside its continuous trading hours.
+
+    A tick is in session when its clock time lies in [open_time, close_time)
+    of its exchange; times compare as zero-padded ``HH:mm:ss.SSS`` text.  The
+    exchanges table is joined by a broadcast checked for size first, then
+    counts roll up per instrument-day and per exchange-day, both with partial
+    aggregation.  Only exchanges listed in ``exchanges`` appear.  Columns: exchange, trade_date, n_ticks,
+    n_in_session, n_off_session, n_instruments, n_off_session_instruments.
+    """
+    hours = join_small(
+        ticks.select("exchange", "instrument_id", "trade_date", F.date_format("ts", "HH:mm:ss.SSS").alias("clock")),
+        exchanges.select("exchange", "open_time", "close_time"),
+        ["exchange"],
+    )
+    flagged = hours.withColumn(
+        "in_session", (F.col("clock") >= F.col("open_time")) & (F.col("clock") < F.col("close_time"))
+    )
+    per_instrument = flagged.groupBy("exchange", "trade_date", "instrument_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.col("in_session").cast("int")).alias("n_in"),
+    )
+    return per_instrument.groupBy("exchange", "trade_date").agg(
+        F.sum("n").cast("bigint").alias("n_ticks"),
+        F.sum("n_in").cast("bigint").alias("n_in_session"),
+        F.sum(F.col("n") - F.col("n_in")).cast("bigint").alias("n_off_session"),
+        F.count(F.lit(1)).cast("bigint").alias("n_instruments"),
+        F.sum(F.when(F.col("n") > F.col("n_in"), 1).otherwise(0)).cast("bigint").alias("n_off_session_instruments"),
+    )
+
+
+EXCHANGE_SESSION_ACTIVITY_SQL = TICKS_SQL + """
+, flagged AS (
+  SELECT t.exchange, t.trade_date, t.instrument_id,
+         strftime(t.ts, '%H:%M:%S.%g') >= e.open_time AND strftime(t.ts, '%H:%M:%S.%g') < e.close_time AS in_session
+  FROM ticks t JOIN exchanges e ON t.exchange = e.exchange
+)
+SELECT exchange, trade_date, count(*) AS n_ticks,
+       count(*) FILTER (WHERE in_session) AS n_in_session,
+       count(*) FILTER (WHERE NOT in_session) AS n_off_session,
+       count(DISTINCT instrument_id) AS n_instruments,
+       count(DISTINCT instrument_id) FILTER (WHERE NOT in_session) AS n_off_session_instruments
+FROM flagged GROUP BY exchange, trade_date
+"""

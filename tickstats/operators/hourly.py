@@ -21,16 +21,34 @@ HOUR_KEYS = ["instrument_id", "exchange", "trade_date", "hour"]
 DAY_KEYS = ["instrument_id", "exchange", "trade_date"]
 
 
-def summarize_hours(ticks: DataFrame) -> DataFrame:
+def summarize_hours(ticks: DataFrame, by_type: bool = True) -> DataFrame:
     """Mergeable per-hour summaries.
 
     Columns: instrument_id, exchange, trade_date, hour, sec_type, n_ticks,
     sum_price, min_price, max_price, first_ts, last_ts, first_key, last_key,
     open_price, close_price.  ``first_key``/``last_key`` order ticks by ts,
     then seq; ``open_price``/``close_price`` are the prices of those ticks.
+
+    With ``by_type`` the summaries are kept apart per security type (so they
+    can be filtered by type later); without it, ``sec_type`` is null and each
+    hour has one row, hash-partitioned on the hour keys, so roll-ups to those
+    keys need no further shuffle.
     """
     keyed = ticks.withColumn("_key", order_key("ts", "seq"))
-    return keyed.groupBy(*HOUR_KEYS, "sec_type").agg(
+    type_key = F.col("sec_type") if by_type else F.lit(None).cast("string").alias("sec_type")
+    if not by_type:
+        return keyed.groupBy(*HOUR_KEYS).agg(*_summary_aggs()).select(*HOUR_KEYS, type_key, *_SUMMARY_COLUMNS)
+    return keyed.groupBy(*HOUR_KEYS, "sec_type").agg(*_summary_aggs())
+
+
+_SUMMARY_COLUMNS = [
+    "n_ticks", "sum_price", "min_price", "max_price", "first_ts", "last_ts",
+    "first_key", "last_key", "open_price", "close_price",
+]
+
+
+def _summary_aggs() -> list:
+    return [
         F.count(F.lit(1)).alias("n_ticks"),
         F.sum("price").alias("sum_price"),
         F.min("price").alias("min_price"),
@@ -41,7 +59,7 @@ def summarize_hours(ticks: DataFrame) -> DataFrame:
         F.max("_key").alias("last_key"),
         F.min_by("price", "_key").alias("open_price"),
         F.max_by("price", "_key").alias("close_price"),
-    )
+    ]
 
 
 def merge_summaries(summaries: DataFrame, keys: list[str]) -> DataFrame:

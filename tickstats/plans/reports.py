@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tickstats.operators import changes as ch
 from tickstats.operators import daily as dl
 from tickstats.operators import hourly as hr
+from tickstats.operators.filters import filter_market
 from tickstats.operators.ingest import TICKS_SQL
 from tickstats.operators.quantiles import approx_percentiles, exact_percentiles
 from tickstats.operators.ranking import BOTTOM, TOP, rank_within_group, top_k_per_group
@@ -24,11 +25,12 @@ QUARTILE_COLUMNS = ["trade_date", "exchange", "p25", "p50", "p75", "n_events"]
 
 
 def _summaries(ticks: DataFrame | None, summaries: DataFrame | None) -> DataFrame:
+    """Shared summaries when given, else untyped summaries of ``ticks``."""
     if summaries is not None:
         return summaries
     if ticks is None:
         raise ValueError("pass ticks or their hourly summaries")
-    return hr.summarize_hours(ticks)
+    return hr.summarize_hours(ticks, by_type=False)
 
 
 def hourly_price_stats(
@@ -38,7 +40,13 @@ def hourly_price_stats(
     summaries: DataFrame | None = None,
 ) -> DataFrame:
     """Min, max, mean price and tick count per instrument and clock hour of one market."""
-    stats = hr.hourly_price_stats(_summaries(ticks, summaries), exchange, sec_type)
+    if summaries is None:
+        if ticks is None:
+            raise ValueError("pass ticks or their hourly summaries")
+        selected = hr.summarize_hours(filter_market(ticks, exchange, sec_type), by_type=False)
+        stats = hr.hourly_price_stats(selected, None, None)
+    else:
+        stats = hr.hourly_price_stats(summaries, exchange, sec_type)
     return stats.select(*HOURLY_COLUMNS)
 
 
