@@ -79,6 +79,11 @@ def feed_batch_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.reconcile_batches(feed(spark, data_dir), batches)
 
 
+def feed_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    batches = read_feed_batches(spark, table_path(data_dir, "feed_batches"))
+    return ingest.feed_latency(ingest.feed_events(feed(spark, data_dir)), batches)
+
+
 def unknown_instrument_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     instruments = read_table(spark, table_path(data_dir, "instruments"))
     return audit.unknown_instrument_ticks(ticks(spark, data_dir), instruments)

@@ -39,6 +39,9 @@ def content_order() -> list:
 def feed_events(feed: DataFrame, batch_order: DataFrame | None = None) -> DataFrame:
     """One row per distinct ``seq``: the event's first landed row and its reject reason.
 
+    Columns: seq, batch_id, id, sec_type, last, trading_time, trading_date,
+    received_at (of the event's row) and reason.
+
     ``batch_order`` (``batch_id``, ``landed_at``) switches "first" from the
     smallest ``batch_id`` to the first file in landing order; rows whose file is
     not listed there are left out.  Rows that tie on arrival are ordered by
@@ -52,14 +55,17 @@ def feed_events(feed: DataFrame, batch_order: DataFrame | None = None) -> DataFr
     else:
         first_file = F.min("batch_id")
         arrival = [F.col("received_at"), F.col("batch_id")]
-    row_order = F.struct(*arrival, *content_order(), F.struct(*_RAW_FIELDS).alias("payload"))
+    payload = F.struct(*_RAW_FIELDS, "received_at").alias("payload")
+    row_order = F.struct(*arrival, *content_order(), payload)
     # Repeats are rare, so a map-side partial aggregate would sort every row
     # for almost no reduction: hash-partition on seq first and aggregate once
     # after the single shuffle.
     events = feed.repartition("seq").groupBy("seq").agg(
         first_file.alias("batch_id"), F.min(row_order).getField("payload").alias("row")
     )
-    events = events.select("seq", "batch_id", *[F.col("row").getField(c).alias(c) for c in _RAW_FIELDS])
+    events = events.select(
+        "seq", "batch_id", *[F.col("row").getField(c).alias(c) for c in [*_RAW_FIELDS, "received_at"]]
+    )
     return events.withColumn("reason", reject_reason())
 
 
@@ -159,13 +165,47 @@ def content_key_sql(prefix: str = "") -> str:
     return ", ".join(parts)
 
 
+def feed_latency(events: DataFrame, batches: DataFrame, late_after_seconds: float = 3600.0) -> DataFrame:
+    """Per landed file: its ticks and how late the feed delivered them.
+
+    A tick's delay is the time between its trade time (read as UTC, like the
+    receive clock) and the arrival of its event's first row; it is late when
+    the delay exceeds ``late_after_seconds``.  Ticks count toward the file
+    that first held their event.  Columns: batch_id, file_name, n_ticks,
+    n_late, max_delay_seconds, late_share.
+    """
+    valid = events.filter(F.col("reason").isNull())
+    ts_micros = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', _ts)")
+    delays = valid.select(
+        "batch_id",
+        tick_timestamp().alias("_ts"),
+        F.unix_micros("received_at").alias("_received"),
+    ).select("batch_id", ((F.col("_received") - ts_micros) / F.lit(1_000_000.0)).alias("delay"))
+    per_file = delays.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("n_ticks"),
+        F.sum(F.when(F.col("delay") > F.lit(late_after_seconds), 1).otherwise(0)).alias("n_late"),
+        F.max("delay").alias("max_delay_seconds"),
+    )
+    joined = batches.select("batch_id", "file_name").join(per_file, "batch_id", "left")
+    n_ticks = F.coalesce(F.col("n_ticks"), F.lit(0)).cast("bigint")
+    n_late = F.coalesce(F.col("n_late"), F.lit(0)).cast("bigint")
+    return joined.select(
+        "batch_id",
+        "file_name",
+        n_ticks.alias("n_ticks"),
+        n_late.alias("n_late"),
+        F.col("max_delay_seconds"),
+        F.when(n_ticks > 0, n_late / n_ticks).alias("late_share"),
+    )
+
+
 # DuckDB SQL over a view ``tick_feed`` that states what the tick table holds.
 # Other reference queries build on it as a common table expression.
 _EVENTS_BY_BATCH_SQL = r"""
 events AS (
   SELECT seq, min(batch_id) AS batch_id,
          arg_min({'id': id, 'sec_type': sec_type, 'last': last, 'trading_time': trading_time,
-                  'trading_date': trading_date},
+                  'trading_date': trading_date, 'received_at': received_at},
                  {'r': received_at, 'b': batch_id, {CONTENT_KEY}}) AS r
   FROM tick_feed GROUP BY seq
 )""".replace("{CONTENT_KEY}", content_key_sql())
@@ -176,14 +216,14 @@ EVENTS_BY_LANDING_SQL = r"""
 events AS (
   SELECT f.seq, arg_min(f.batch_id, {'l': b.landed_at, 'b': f.batch_id}) AS batch_id,
          arg_min({'id': f.id, 'sec_type': f.sec_type, 'last': f.last, 'trading_time': f.trading_time,
-                  'trading_date': f.trading_date},
+                  'trading_date': f.trading_date, 'received_at': f.received_at},
                  {'l': b.landed_at, 'b': f.batch_id, 'r': f.received_at, {CONTENT_KEY_F}}) AS r
   FROM tick_feed f JOIN feed_batches b ON f.batch_id = b.batch_id GROUP BY f.seq
 )""".replace("{CONTENT_KEY_F}", content_key_sql("f."))
 
 _TICKS_REST_SQL = r""", flat AS (
   SELECT seq, batch_id, r.id AS id, r.sec_type AS sec_type, r.last AS last,
-         r.trading_time AS trading_time, r.trading_date AS trading_date FROM events
+         r.trading_time AS trading_time, r.trading_date AS trading_date, r.received_at AS received_at FROM events
 ), checked AS (
   SELECT *,
     CASE
@@ -206,7 +246,7 @@ _TICKS_REST_SQL = r""", flat AS (
          CAST(trim(last, ' ') AS DECIMAL(18,6)) AS price,
          CAST(strftime(CAST(strptime(trading_date, '%d-%m-%Y') AS DATE), '%Y-%m-%d') || ' ' || trading_time
               AS TIMESTAMP) AS ts,
-         seq, batch_id
+         seq, batch_id, received_at
   FROM checked WHERE reason IS NULL
 ), ticks AS (
   SELECT *, CAST(ts AS DATE) AS trade_date, CAST(hour(ts) AS INTEGER) AS hour FROM typed
@@ -255,8 +295,23 @@ SELECT b.batch_id, b.file_name, b.declared_lines,
 FROM feed_batches b LEFT JOIN per_file p USING (batch_id)
 """
 
+FEED_LATENCY_SQL = TICKS_SQL + """
+, per_file AS (
+  SELECT batch_id, count(*) AS n_ticks,
+         count(*) FILTER (WHERE (epoch_us(received_at) - epoch_us(ts)) / 1000000.0 > 3600) AS n_late,
+         max((epoch_us(received_at) - epoch_us(ts)) / 1000000.0) AS max_delay_seconds
+  FROM ticks GROUP BY batch_id
+)
+SELECT b.batch_id, b.file_name, CAST(coalesce(p.n_ticks, 0) AS BIGINT) AS n_ticks,
+       CAST(coalesce(p.n_late, 0) AS BIGINT) AS n_late, p.max_delay_seconds,
+       CASE WHEN coalesce(p.n_ticks, 0) > 0 THEN CAST(p.n_late AS DOUBLE) / p.n_ticks END AS late_share
+FROM feed_batches b LEFT JOIN per_file p USING (batch_id)
+"""
+
 __all__ = [
+    "FEED_LATENCY_SQL",
     "FEED_RECONCILIATION_SQL",
+    "feed_latency",
     "QUARANTINE_SQL",
     "TICKS_SQL",
     "TICK_TABLE_SQL",
