@@ -52,6 +52,8 @@ def _shuffles(df) -> int:
 
 
 def test_shuffle_counts(spark):
+    # Count the shuffles of a fresh plan, not one reading tables cached by other tests.
+    spark.catalog.clearCache()
     ticks = jobs.ticks(spark, data_dir("sf0.001"))
     # One shuffle deduplicates on seq, one summarises hours.
     assert _shuffles(rp.hourly_price_stats(ticks)) == 2
