@@ -200,7 +200,7 @@ def feed_latency(events: DataFrame, batches: DataFrame, late_after_seconds: floa
 
 
 # DuckDB SQL over a view ``tick_feed`` that states what the tick table holds.
-# Other reference queries build on it as a common table expression.
+# Other SQL statements build on it as a common table expression.
 _EVENTS_BY_BATCH_SQL = r"""
 events AS (
   SELECT seq, min(batch_id) AS batch_id,
