@@ -21,12 +21,15 @@ def build_session(
     app_name: str = "tickstats",
     shuffle_partitions: int | None = None,
     extra: dict[str, str] | None = None,
+    rocksdb_state: bool = False,
 ) -> SparkSession:
     """Create (or return) a session with the settings the reports rely on.
 
     Adaptive execution re-plans joins and coalesces or splits skewed shuffle
     partitions at run time; the session time zone is UTC so that the few
-    zone-aware functions agree across machines.
+    zone-aware functions agree across machines.  ``rocksdb_state`` keeps
+    streaming state (deduplication, hourly summaries) in RocksDB on local
+    disk instead of executor memory, for feeds whose state outgrows the heap.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -41,6 +44,10 @@ def build_session(
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if rocksdb_state:
+        conf["spark.sql.streaming.stateStore.providerClass"] = (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        )
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
