@@ -9,6 +9,8 @@ output folder (see :mod:`tickstats.session`).
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickstats.operators import audit, changes, daily, hourly, ingest
@@ -304,24 +306,26 @@ def report_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return _roundtrip(_hourly(spark, data_dir), fresh_output_dir(spark, "hourly_csv"))
 
 
-def _collection(spark: SparkSession, name: str) -> str:
-    return f"{output_root(spark)}/documents/{name}"
+def _collection(spark: SparkSession, name: str, data_dir: str) -> str:
+    """The collection a data folder's documents live in: reruns on it upsert the same one."""
+    source = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{output_root(spark)}/documents/{name}-{source}"
 
 
 def export_report_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = ex.hourly_documents(_hourly(spark, data_dir))
-    return ex.export_documents(docs, _collection(spark, "hourly_price_stats"))
+    return ex.export_documents(docs, _collection(spark, "hourly_price_stats", data_dir))
 
 
 def export_movers_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     s = hours(spark, data_dir)
     docs = ex.movers_documents(rp.daily_movers(side=TOP, summaries=s), rp.daily_movers(side=BOTTOM, summaries=s))
-    return ex.export_documents(docs, _collection(spark, "daily_movers"))
+    return ex.export_documents(docs, _collection(spark, "daily_movers", data_dir))
 
 
 def export_quartile_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = ex.quartile_documents(rp.exchange_change_quartiles(ticks(spark, data_dir)))
-    return ex.export_documents(docs, _collection(spark, "exchange_change_quartiles"))
+    return ex.export_documents(docs, _collection(spark, "exchange_change_quartiles", data_dir))
 
 
 # Incremental landing
