@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from tickstats.functions.columns import seq_of_key
 from tickstats.operators.hourly import merge_summaries
 from tickstats.operators.ingest import TICKS_SQL
-from tickstats.operators.positions import join_small
 
 
 def unknown_exchange_ticks(ticks: DataFrame, exchanges: DataFrame) -> DataFrame:
@@ -189,17 +188,14 @@ def exchange_session_activity(ticks: DataFrame, exchanges: DataFrame) -> DataFra
     """Per exchange and trading day: ticks inside and outside its continuous trading hours.
 
     A tick is in session when its clock time lies in [open_time, close_time)
-    of its exchange; times compare as zero-padded ``HH:mm:ss.SSS`` text.  The
-    exchanges table is joined by a broadcast checked for size first, then
-    counts roll up per instrument-day and per exchange-day, both with partial
+    of its exchange; times compare as zero-padded ``HH:mm:ss.SSS`` text.  Counts
+    roll up per instrument-day and per exchange-day, both with partial
     aggregation.  Only exchanges listed in ``exchanges`` appear.  Columns: exchange, trade_date, n_ticks,
     n_in_session, n_off_session, n_instruments, n_off_session_instruments.
     """
-    hours = join_small(
-        ticks.select("exchange", "instrument_id", "trade_date", F.date_format("ts", "HH:mm:ss.SSS").alias("clock")),
-        exchanges.select("exchange", "open_time", "close_time"),
-        ["exchange"],
-    )
+    hours = ticks.select(
+        "exchange", "instrument_id", "trade_date", F.date_format("ts", "HH:mm:ss.SSS").alias("clock")
+    ).join(exchanges.select("exchange", "open_time", "close_time"), "exchange")
     flagged = hours.withColumn(
         "in_session", (F.col("clock") >= F.col("open_time")) & (F.col("clock") < F.col("close_time"))
     )

@@ -10,8 +10,7 @@ so a large group spreads over many tasks:
 2. Inside every (partition, group) block a window gives the running count
    (or weight).  These blocks are bounded by the partition size.
 3. A small table of block totals gives each block the count of its group's
-   rows in earlier partitions; it is joined back by broadcast when its size is
-   within bounds, by a shuffle join otherwise.
+   rows in earlier partitions; it is joined back on (partition, group).
 
 The block table has at most (number of partitions + number of groups) rows.
 """
@@ -25,16 +24,6 @@ from pyspark.sql import functions as F
 
 from tickstats.session import cut_lineage
 
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def join_small(big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "inner",
-               max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join ``small`` by broadcast when it has at most ``max_rows`` rows, else by shuffle."""
-    if small.count() <= max_rows:
-        return big.join(F.broadcast(small), list(on), how)
-    return big.join(small, list(on), how)
-
 
 def running_position(
     df: DataFrame,
@@ -72,7 +61,7 @@ def running_position(
     offsets = blocks.select(
         "_part", *group_cols, F.coalesce(F.sum("_block").over(earlier), F.lit(0)).alias("_before")
     )
-    positioned = join_small(local, offsets, ["_part", *group_cols])
+    positioned = local.join(offsets, ["_part", *group_cols])
     return positioned.withColumn(out_col, F.col("_before") + F.col("_local")).drop(
         "_part", "_local", "_before"
     )

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickstats.operators.positions import join_small, running_position
+from tickstats.operators.positions import running_position
 
 QUARTILES = (0.25, 0.5, 0.75)
 QUARTILE_NAMES = ("p25", "p50", "p75")
@@ -43,8 +43,8 @@ def exact_percentiles(
         .agg(F.count(F.lit(1)).alias("_c"))
     )
     placed = running_position(counts, group_cols, [F.col(value_col).asc()], "_c", "_cum")
-    sizes = placed.groupBy(*group_cols).agg(F.max("_cum").alias("_n"))
-    ranked = join_small(placed, sizes, group_cols)
+    sizes = counts.groupBy(*group_cols).agg(F.sum("_c").alias("_n"))
+    ranked = placed.join(sizes, list(group_cols))
     picks = []
     for p, name in zip(probs, names, strict=True):
         target = F.least(F.floor(F.col("_n") * F.lit(p)) + 1, F.col("_n"))
