@@ -15,10 +15,12 @@ pattern never matches across the border between a word and a following space.
 from __future__ import annotations
 
 import base64
-import heapq
 import os
 import re
+from array import array
 from collections.abc import Iterable
+from functools import lru_cache
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +34,7 @@ from tickstats.llm.workers import built_once
 #: Contractions, letters, digits, other symbols, white space: the split pattern of the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
-WORDS_KEPT = 600_000
+WORDS_KEPT = 250_000
 
 #: A space between white space: cutting there would split a run of white space.
 SPACE_IN_RUN = re.compile(r" (?<=\s )(?=\s|\Z)")
@@ -90,8 +92,8 @@ class PerfectHash:
             self.slots[place] = (keys[number], number)
 
     def _hashes(self, key: bytes) -> tuple[int, int, int]:
-        h = xxhash.xxh3_128_intdigest(key)
-        return h % self.n_buckets, h >> 32 & 0xFFFFFFFF, h >> 64 & 0xFFFFFFFF | 1
+        h = xxhash.xxh3_64_intdigest(key)
+        return h % self.n_buckets, h >> 32, h & 0xFFFFFFFF | 1
 
     def _place(self, start: int, step: int, shift: int) -> int:
         return ((start ^ shift * 0x9E3779B1 & 0xFFFFFFFF) * step >> 20) % len(self.slots)
@@ -105,14 +107,25 @@ class PerfectHash:
 
 
 class _Words(dict):
-    """Packed ids of `` word`` by word, filled on first use."""
+    """Packed ids of `` word`` by word, filled on first use.
 
-    def __init__(self, pack):
+    Letters followed by punctuation are two pieces, so such a word is put
+    together from the word without its punctuation.
+    """
+
+    def __init__(self, coder: BytePairCoder):
         super().__init__()
-        self.pack = pack
+        self.coder = coder
+        self.marks = lru_cache(1_000)(coder.pack)
 
     def __missing__(self, word: str) -> bytes:
-        packed = self.pack(" " + word)
+        letters = word.rstrip(".,;:!?")
+        if not letters.isalpha():
+            packed = self.coder.pack(" " + word)
+        elif len(letters) < len(word):
+            packed = self[letters] + self.marks(word[len(letters) :])
+        else:
+            packed = self.coder.pack_piece(" " + word)
         if len(self) < WORDS_KEPT:
             self[word] = packed
         return packed
@@ -126,53 +139,55 @@ class BytePairCoder:
         self.whole = whole or PerfectHash(tokens)
         self.ranks = {token: rank for rank, token in enumerate(tokens)}
         self.pattern = regex.compile(SPLIT_PATTERN)
-        self.words = _Words(self._pack)
+        self.words = _Words(self)
 
     def encode(self, text: str) -> bytes:
         if SPACE_IN_RUN.search(text):
-            return self._pack(text)
+            return self.pack(text)
         first, *rest = text.split(" ")
-        return self._pack(first) + b"".join(map(self.words.__getitem__, rest))
+        return self.pack(first) + b"".join(map(self.words.__getitem__, rest))
 
     def decode(self, ids: Iterable[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
 
-    def _pack(self, text: str) -> bytes:
-        ids: list[int] = []
-        for piece in self.pattern.findall(text):
-            raw = piece.encode()
-            token = self.whole.get(raw)
-            if token is None:
-                ids += self.merge(raw)
-            else:
-                ids.append(token)
-        return np.array(ids, "<i4").tobytes()
+    def pack(self, text: str) -> bytes:
+        return b"".join(map(self.pack_piece, self.pattern.findall(text)))
+
+    def pack_piece(self, piece: str) -> bytes:
+        raw = piece.encode()
+        token = self.whole.get(raw)
+        return array("i", self.merge(raw) if token is None else (token,)).tobytes()
 
     def merge(self, piece: bytes) -> list[int]:
         """Ids of a piece: the adjacent pair of lowest rank is merged, leftmost first.
 
-        ``end[i]`` is where the part that starts at byte i ends (0: merged away);
-        a heap entry is stale when its two parts no longer span the same bytes.
+        ``end[i]`` is where the part that starts at byte i ends (0: merged away).
+        A heap entry holds a pair's rank, start and end in one integer; it is
+        stale when no two parts span these bytes any more.
         """
         n, rank_of = len(piece), self.ranks.get
+        bits = n.bit_length()
+        mask = (1 << bits) - 1
         end = list(range(1, n + 1))
         before = list(range(-1, n))
-        heap = []
-        for i in range(n - 1):
-            if (rank := rank_of(piece[i : i + 2])) is not None:
-                heap.append((rank, i, i + 2))
-        heapq.heapify(heap)
+        heap = [
+            (rank << bits | i) << bits | i + 2
+            for i in range(n - 1)
+            if (rank := rank_of(piece[i : i + 2])) is not None
+        ]
+        heapify(heap)
         while heap:
-            _, i, stop = heapq.heappop(heap)
+            entry = heappop(heap)
+            i, stop = entry >> bits & mask, entry & mask
             middle = end[i]
             if not middle or middle >= n or end[middle] != stop:
                 continue
             end[i], end[middle] = stop, 0
             before[stop] = i
             if stop < n and (rank := rank_of(piece[i : end[stop]])) is not None:
-                heapq.heappush(heap, (rank, i, end[stop]))
+                heappush(heap, (rank << bits | i) << bits | end[stop])
             if (left := before[i]) >= 0 and (rank := rank_of(piece[left:stop])) is not None:
-                heapq.heappush(heap, (rank, left, stop))
+                heappush(heap, (rank << bits | left) << bits | stop)
         ids, i = [], 0
         while i < n:
             ids.append(self.ranks[piece[i : end[i]]])
