@@ -125,7 +125,7 @@ def test_dashboard_aggregates(fixture_ticks):
 
 
 def test_price_of_minus_one_is_an_ordinary_price(spark):
-    from conftest import feed_from_lines
+    from feed_samples import feed_from_lines
     from tickstats.operators.changes import hourly_price_changes
     from tickstats.operators.hourly import summarize_hours
     from tickstats.operators.ingest import land_ticks
@@ -139,7 +139,7 @@ def test_price_of_minus_one_is_an_ordinary_price(spark):
 
 
 def test_two_dot_ids_split_at_the_last_dot(spark):
-    from conftest import feed_from_lines
+    from feed_samples import feed_from_lines
     from tickstats.operators.ingest import land_ticks
 
     feed = feed_from_lines(spark, "ABCDE.B.FR,E,1.5,09:00:00.000,08-11-2021\nfr.x. ,E,2,09:00:00.000,08-11-2021")
@@ -148,7 +148,7 @@ def test_two_dot_ids_split_at_the_last_dot(spark):
 
 
 def test_empty_feed_gives_empty_reports(spark):
-    from conftest import feed_from_lines
+    from feed_samples import feed_from_lines
     from tickstats.operators.ingest import land_ticks
 
     ticks = land_ticks(feed_from_lines(spark, "ID,SecType,Last,Time,Date"))

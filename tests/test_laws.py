@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
-from conftest import data_dir
+from feed_samples import data_dir
 from pyspark.sql import functions as F
 
 from tickstats import jobs

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import data_dir
+from feed_samples import data_dir
 
 from tickstats import jobs
 from tickstats.plans import reports as rp

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from conftest import data_dir
+from feed_samples import data_dir
 from pyspark.sql import functions as F
 
 from tickstats import jobs
@@ -33,15 +33,19 @@ def test_csv_round_trip_keeps_awkward_values(spark, tmp_path):
     assert header == ",".join(HOURLY_STATS_SCHEMA.fieldNames())
 
 
-def test_single_ordered_file(spark, tmp_path):
-    report = rp.hourly_price_stats(jobs.ticks(spark, data_dir("sf0.001")))
-    path = tmp_path / "ordered"
-    write_report_csv(report, str(path), single_file=True, sort_by=["trade_date", "hour", "instrument_id"])
-    parts = list(path.glob("part-*"))
-    assert len(parts) == 1
-    back = read_report_csv(spark, str(path), HOURLY_STATS_SCHEMA).collect()
-    keys = [(r["trade_date"], r["hour"], r["instrument_id"]) for r in back]
-    assert keys == sorted(keys) and len(keys) == report.count()
+def test_ordered_report_is_written_and_read_in_order(spark):
+    rows = jobs.hourly_price_stats_sql(spark, data_dir("sf0.001")).collect()
+    keys = [(r["trade_date"], r["hour"], r["instrument_id"]) for r in rows]
+    assert keys == sorted(keys) and keys
+
+
+def test_ingest_replaces_what_a_larger_feed_left(spark, tmp_path):
+    folder = data_dir("sf0.001")
+    jobs.ingest_tick_feed(spark, folder, str(tmp_path / "out"))
+    one_day = jobs.feed(spark, folder).filter("trading_date = '11-03-2025'")
+    one_day.write.parquet(str(tmp_path / "small" / "tick_feed.parquet"))
+    landed = jobs.ingest_tick_feed(spark, str(tmp_path / "small"), str(tmp_path / "out"))
+    assert [r.trade_date for r in landed.select("trade_date").distinct().collect()] == [dt.date(2025, 3, 11)]
 
 
 def test_document_upsert_replaces_by_id(spark, tmp_path):

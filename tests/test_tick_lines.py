@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 
-from tickstats.sources.tick_lines import parse_tick_lines
+from tickstats.operators.ingest import land_ticks
+from tickstats.plans import reports as rp
+from tickstats.sources.tick_lines import land_tick_lines, parse_tick_lines
 
 
 def test_lines_are_split_typed_and_filtered(spark, tmp_path):
@@ -21,6 +23,7 @@ def test_lines_are_split_typed_and_filtered(spark, tmp_path):
         "EEE.FR,E,3,9:5,01-01-2022\n"
         "FFF.FR,E,3,09:05:00.000\n"
         "GGG.FR,E,-1,09:05:00.000,29-02-2024,extra\n"
+        "HHH.FR,E,3,09:05:00.000,29-02-2024,\n"
         "\n"
     )
     rows = parse_tick_lines(spark, str(tmp_path)).collect()
@@ -31,3 +34,11 @@ def test_lines_are_split_typed_and_filtered(spark, tmp_path):
         ("CCC.ETR", "I", decimal.Decimal("12.000000"), dt.datetime(2021, 12, 31, 23, 59, 59, 999000), 23),
         ("DDD.FR", "E", decimal.Decimal("1.250000"), dt.datetime(2022, 1, 1, 0, 0), 0),
     ]
+
+
+def test_reports_run_on_stored_text_lines(spark, tmp_path):
+    (tmp_path / "lines.csv").write_text("AAA.FR,E,9.5,09:00:00.000,08-11-2021\nAAA.FR,E,10.5,10:00:00.000,08-11-2021\n")
+    ticks = land_ticks(land_tick_lines(spark, str(tmp_path / "lines.csv"), str(tmp_path / "feed")))
+    assert [r.n_ticks for r in rp.hourly_price_stats(ticks).collect()] == [1, 1]
+    assert [r.mean_change for r in rp.daily_movers(ticks, "top").collect()] in ([1.0], [])
+    assert [r.n_events for r in rp.exchange_change_quartiles(ticks).collect()] == [2]

@@ -3,8 +3,8 @@
 Every job takes ``(spark, data_dir)``, where ``data_dir`` holds
 ``tick_feed.parquet`` and its reference tables, and returns a lazy DataFrame
 (jobs with a sink write it first and return what was stored).  Jobs that write
-and are not given a target use a fresh folder under the session's shared
-output folder (see :mod:`tickstats.session`).
+and are not given a target use a folder of their own, one per data folder, under
+the session's shared output folder (see :mod:`tickstats.session`).
 """
 
 from __future__ import annotations
@@ -36,6 +36,12 @@ from tickstats.sources.report_csv import read_report_csv, write_report_csv
 HOURLY_SORT = ["trade_date", "hour", "instrument_id"]
 
 
+def job_folder(spark: SparkSession, name: str, data_dir: str) -> str:
+    """Where a job keeps its output for a data folder: reruns on it use the same one."""
+    source = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{output_root(spark)}/{name}-{source}"
+
+
 def feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_feed(spark, table_path(data_dir, "tick_feed"))
 
@@ -63,10 +69,17 @@ def ingest_tick_feed(spark: SparkSession, data_dir: str, out_dir: str | None = N
     Writes ``ticks`` (partitioned by trade_date) and ``quarantine`` under
     ``out_dir``, overwriting them, and returns the landed tick table.
     """
-    out_dir = out_dir or fresh_output_dir(spark, "ingest")
-    events = cut_lineage(ingest.feed_events(feed(spark, data_dir)))
-    tick_rows, rejected = ingest.split_events(events)
-    tick_rows.write.mode("overwrite").partitionBy("trade_date").parquet(f"{out_dir}/ticks")
+    out_dir = out_dir or job_folder(spark, "ingest", data_dir)
+    staged = fresh_output_dir(spark, "events")
+    ingest.feed_events(feed(spark, data_dir)).write.parquet(staged)
+    tick_rows, rejected = ingest.split_events(spark.read.parquet(staged))
+    (
+        tick_rows.hint("rebalance", "trade_date")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .partitionBy("trade_date")
+        .parquet(f"{out_dir}/ticks")
+    )
     rejected.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     landed = spark.read.parquet(f"{out_dir}/ticks")
     return landed.select(*TICK_COLUMNS)
@@ -101,6 +114,17 @@ def exchange_session_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.exchange_session_activity(ticks(spark, data_dir), exchanges)
 
 
+def weekend_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ticks and trading instruments per exchange on Saturdays and Sundays."""
+    return audit.weekend_activity(hours(spark, data_dir))
+
+
+def instrument_index_membership(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each index's own daily change beside the mean change of its member equities."""
+    instruments = read_table(spark, table_path(data_dir, "instruments"))
+    return daily.index_member_changes(daily.daily_price_change(hours(spark, data_dir)), instruments)
+
+
 def instrument_tick_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.instrument_tick_totals(hours(spark, data_dir))
 
@@ -113,26 +137,28 @@ def latest_price_per_instrument(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def _write_and_read_back(
-    spark: SparkSession, report: DataFrame, name: str, schema, sort_by: list[str], single_file: bool = False
+    spark: SparkSession, data_dir: str, report: DataFrame, name: str, schema, sort_by: list[str]
 ) -> DataFrame:
-    """Write a report as headed CSV to a fresh folder and return what was written."""
-    path = fresh_output_dir(spark, name)
-    write_report_csv(report, path, sort_by=sort_by, single_file=single_file)
+    """Write a report as headed CSV to its own folder, overwriting, and return what was written."""
+    path = job_folder(spark, name, data_dir)
+    write_report_csv(report, path, sort_by=sort_by)
     return read_report_csv(spark, path, schema)
 
 
 def hourly_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly Paris equity price report, written as headed CSV (overwriting) and read back."""
     report = rp.hourly_price_stats(ticks(spark, data_dir))
-    return _write_and_read_back(spark, report, "hourly_price_stats", HOURLY_STATS_SCHEMA, HOURLY_SORT)
+    return _write_and_read_back(spark, data_dir, report, "hourly_price_stats", HOURLY_STATS_SCHEMA, HOURLY_SORT)
 
 
 def hourly_price_stats_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly report through SQL, written in its order as one headed CSV file and read back."""
-    report = _hourly_sql(ticks(spark, data_dir))
-    return _write_and_read_back(
-        spark, report, "hourly_price_stats_sql", HOURLY_STATS_SCHEMA, HOURLY_SORT, single_file=True
-    )
+    """The hourly report through SQL, written as headed CSV in its order and read back in it.
+
+    The files are consecutive ranges of the order, so no task holds the whole report.
+    """
+    path = job_folder(spark, "hourly_price_stats_sql", data_dir)
+    write_report_csv(_hourly_sql(ticks(spark, data_dir)).orderBy(*HOURLY_SORT), path)
+    return read_report_csv(spark, path, HOURLY_STATS_SCHEMA).orderBy(*HOURLY_SORT)
 
 
 def hourly_price_stats_all_markets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,27 +197,27 @@ def daily_change_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     return moments.drop("exchange")
 
 
-def _write_movers(spark: SparkSession, report: DataFrame, name: str) -> DataFrame:
+def _write_movers(spark: SparkSession, data_dir: str, report: DataFrame, name: str) -> DataFrame:
     schema = MOVERS_SCHEMA if "n_prices" in report.columns else SAMPLE_MOVERS_SCHEMA
-    return _write_and_read_back(spark, report, name, schema, ["trade_date", "rank"])
+    return _write_and_read_back(spark, data_dir, report, name, schema, ["trade_date", "rank"])
 
 
 def daily_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _write_movers(spark, rp.daily_movers(ticks(spark, data_dir), TOP), "daily_top_movers")
+    return _write_movers(spark, data_dir, rp.daily_movers(ticks(spark, data_dir), TOP), "daily_top_movers")
 
 
 def daily_bottom_movers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _write_movers(spark, rp.daily_movers(ticks(spark, data_dir), BOTTOM), "daily_bottom_movers")
+    return _write_movers(spark, data_dir, rp.daily_movers(ticks(spark, data_dir), BOTTOM), "daily_bottom_movers")
 
 
 def adjacent_hour_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     report = rp.adjacent_hour_movers(ticks(spark, data_dir), TOP)
-    return _write_movers(spark, report, "adjacent_hour_top_movers")
+    return _write_movers(spark, data_dir, report, "adjacent_hour_top_movers")
 
 
 def adjacent_hour_bottom_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     report = rp.adjacent_hour_movers(ticks(spark, data_dir), BOTTOM)
-    return _write_movers(spark, report, "adjacent_hour_bottom_movers")
+    return _write_movers(spark, data_dir, report, "adjacent_hour_bottom_movers")
 
 
 def adjacent_hour_movers_equal_offset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,14 +258,14 @@ def daily_open_close(spark: SparkSession, data_dir: str) -> DataFrame:
 def exchange_change_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     report = rp.exchange_change_quartiles(ticks(spark, data_dir), "exact")
     return _write_and_read_back(
-        spark, report, "exchange_change_quartiles", QUARTILES_SCHEMA, ["trade_date", "exchange"]
+        spark, data_dir, report, "exchange_change_quartiles", QUARTILES_SCHEMA, ["trade_date", "exchange"]
     )
 
 
 def exchange_change_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     report = rp.exchange_change_quartiles(ticks(spark, data_dir), "approx")
     return _write_and_read_back(
-        spark, report, "exchange_change_quartiles_approx", QUARTILES_SCHEMA, ["trade_date", "exchange"]
+        spark, data_dir, report, "exchange_change_quartiles_approx", QUARTILES_SCHEMA, ["trade_date", "exchange"]
     )
 
 
@@ -288,44 +314,38 @@ def worst_mover_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exchange_quartile_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return db.exchange_quartile_trend(rp.exchange_change_quartiles(ticks(spark, data_dir)))
+    return db.exchange_quartile_trend(rp.exchange_change_quartiles(ticks(spark, data_dir), exchange="FR"))
 
 
 def exchange_state_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    return db.exchange_state_timeline(rp.exchange_change_quartiles(ticks(spark, data_dir)))
+    return db.exchange_state_timeline(rp.exchange_change_quartiles(ticks(spark, data_dir), exchange="FR"))
 
 
 # Batch runs, sinks and exports
 
 
 def run_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run_all(feed(spark, data_dir), fresh_output_dir(spark, "reports"))
+    return _run_all(feed(spark, data_dir), job_folder(spark, "reports", data_dir))
 
 
 def report_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return _roundtrip(_hourly(spark, data_dir), fresh_output_dir(spark, "hourly_csv"))
 
 
-def _collection(spark: SparkSession, name: str, data_dir: str) -> str:
-    """The collection a data folder's documents live in: reruns on it upsert the same one."""
-    source = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{output_root(spark)}/documents/{name}-{source}"
-
-
 def export_report_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = ex.hourly_documents(_hourly(spark, data_dir))
-    return ex.export_documents(docs, _collection(spark, "hourly_price_stats", data_dir))
+    return ex.export_documents(docs, job_folder(spark, "documents/hourly_price_stats", data_dir))
 
 
 def export_movers_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     s = hours(spark, data_dir)
     docs = ex.movers_documents(rp.daily_movers(side=TOP, summaries=s), rp.daily_movers(side=BOTTOM, summaries=s))
-    return ex.export_documents(docs, _collection(spark, "daily_movers", data_dir))
+    return ex.export_documents(docs, job_folder(spark, "documents/daily_movers", data_dir))
 
 
 def export_quartile_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = ex.quartile_documents(rp.exchange_change_quartiles(ticks(spark, data_dir)))
-    return ex.export_documents(docs, _collection(spark, "exchange_change_quartiles", data_dir))
+    return ex.export_documents(docs, job_folder(spark, "documents/exchange_change_quartiles", data_dir))
 
 
 # Incremental landing
@@ -338,7 +358,7 @@ def incremental_ingest_tick_feed(
     spark: SparkSession, data_dir: str, store_root: str | None = None
 ) -> DataFrame:
     """Land the feed file by file in landing order; returns the tick table after every file."""
-    store = inc.TickStore(store_root or fresh_output_dir(spark, "tick_store"))
+    store = inc.TickStore(store_root or job_folder(spark, "tick_store", data_dir))
     batches = read_feed_batches(spark, table_path(data_dir, "feed_batches"))
     inc.ingest_incrementally(feed(spark, data_dir), batches, store, files_per_group=FILES_PER_GROUP)
     return inc.read_ticks(spark, store)
@@ -348,7 +368,7 @@ def refresh_reports_incremental(
     spark: SparkSession, data_dir: str, store_root: str | None = None
 ) -> DataFrame:
     """Land files in groups and refresh the default reports for the days each group touches."""
-    store = inc.TickStore(store_root or fresh_output_dir(spark, "report_store"))
+    store = inc.TickStore(store_root or job_folder(spark, "report_store", data_dir))
     batches = read_feed_batches(spark, table_path(data_dir, "feed_batches"))
     inc.ingest_incrementally(
         feed(spark, data_dir), batches, store, files_per_group=FILES_PER_GROUP, refresh_reports=True

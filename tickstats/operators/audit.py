@@ -184,6 +184,18 @@ __all__ = [
 ]
 
 
+def weekend_activity(summaries: DataFrame) -> DataFrame:
+    """Per exchange and weekend trading date: its ticks and distinct instruments.
+
+    The trading date decides, not the arrival.  Columns: exchange, trade_date,
+    n_ticks, n_instruments.
+    """
+    days = summaries.filter(F.dayofweek("trade_date").isin(1, 7)).groupBy("exchange", "trade_date", "instrument_id")
+    return days.agg(F.sum("n_ticks").alias("n")).groupBy("exchange", "trade_date").agg(
+        F.sum("n").cast("bigint").alias("n_ticks"), F.count("*").alias("n_instruments")
+    )
+
+
 def exchange_session_activity(ticks: DataFrame, exchanges: DataFrame) -> DataFrame:
     """Per exchange and trading day: ticks inside and outside its continuous trading hours.
 

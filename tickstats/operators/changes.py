@@ -83,8 +83,10 @@ def daily_change_stats(summaries: DataFrame) -> DataFrame:
     n_prices.
     """
     moments = daily_change_moments(hourly_price_changes(summaries))
-    n = F.col("n_changes").cast("decimal(20,0)")
-    spread = (n * F.col("sum_sq_change") - F.col("sum_change") * F.col("sum_change")).cast("double")
+    # Types narrow enough that the products keep all 12 decimals: a day has at most 23 changes.
+    n = F.col("n_changes").cast("decimal(2,0)")
+    total = F.col("sum_change").cast("decimal(18,6)")
+    spread = (n * F.col("sum_sq_change").cast("decimal(35,12)") - total * total).cast("double")
     variance = spread / (F.col("n_changes").cast("double") * F.col("n_changes").cast("double"))
     return moments.select(
         "instrument_id",

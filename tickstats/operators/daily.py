@@ -37,6 +37,41 @@ def daily_price_change(summaries: DataFrame, min_ticks: int = 2) -> DataFrame:
     )
 
 
+def index_member_changes(changes: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Per index and trading day: the mean change of its member equities and its own change.
+
+    Members are the equities that list the index in ``related_indices``, each
+    once.  Days on which neither the index nor a member has a change are left
+    out.  Columns: index_id, trade_date, n_members, n_changes,
+    mean_member_change, index_change.
+    """
+    members = (
+        instruments.filter("sec_type = 'E'")
+        .select("instrument_id", F.explode("related_indices").alias("index_id"))
+        .filter("index_id IS NOT NULL")
+        .distinct()
+    )
+    sizes = members.groupBy("index_id").agg(F.count("*").alias("n_members"))
+    day = changes.select("instrument_id", "trade_date", "change")
+    by_members = day.join(members, "instrument_id").select("index_id", "trade_date", F.col("change").alias("member_change"))
+    own = day.join(sizes, day["instrument_id"] == sizes["index_id"]).select(
+        "index_id", "trade_date", F.col("change").alias("own_change")
+    )
+    both = by_members.unionByName(own, allowMissingColumns=True).groupBy("index_id", "trade_date").agg(
+        F.count("member_change").alias("n_changes"),
+        F.sum("member_change").alias("total"),
+        F.max("own_change").alias("index_change"),
+    )
+    return both.join(sizes, "index_id").select(
+        "index_id",
+        "trade_date",
+        "n_members",
+        "n_changes",
+        F.try_divide(F.col("total").cast("double"), F.col("n_changes")).alias("mean_member_change"),
+        F.col("index_change").cast("decimal(18,6)").alias("index_change"),
+    )
+
+
 def collapse_same_timestamp(ticks: DataFrame) -> DataFrame:
     """Ticks of one instrument sharing a timestamp merged into one mean-priced tick.
 

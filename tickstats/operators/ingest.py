@@ -11,7 +11,7 @@ over every shuffle partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickstats.functions.columns import (
@@ -93,6 +93,29 @@ def land_ticks(feed: DataFrame, batch_order: DataFrame | None = None) -> DataFra
     return typed_ticks(events.filter(F.col("reason").isNull())).select(*TICK_COLUMNS)
 
 
+def first_valid_ticks(rows: DataFrame, arrival: list[Column]) -> DataFrame:
+    """One typed tick per ``seq`` with a valid row: the first valid one by ``arrival``.
+
+    Invalid rows are dropped first, so they never keep a valid row of their
+    seq out, and any number of files or batches can be taken together.  Rows that
+    tie are ordered by sec_type, nulls last, then by content.
+    """
+    order = [*arrival, F.col("sec_type").isNull(), *content_order()]
+    first = F.min(F.struct(*order, F.struct(*_RAW_FIELDS, "batch_id").alias("payload"))).getField("payload")
+    chosen = rows.filter(reject_reason().isNull()).groupBy("seq").agg(first.alias("row"))
+    return typed_ticks(chosen.select("seq", "row.*")).select(*TICK_COLUMNS)
+
+
+def rejected_rows(rows: DataFrame) -> DataFrame:
+    """Every distinct invalid row with the first rule it breaks."""
+    return (
+        rows.withColumn("reason", reject_reason())
+        .filter("reason IS NOT NULL")
+        .select("seq", "batch_id", "reason", F.col("id").alias("raw_id"), F.col("last").alias("raw_last"))
+        .distinct()
+    )
+
+
 def quarantine(feed: DataFrame, batch_order: DataFrame | None = None) -> DataFrame:
     """Every rejected event with the first rule it breaks.
 

@@ -123,13 +123,17 @@ def exchange_change_quartiles(
     ticks: DataFrame | None = None,
     method: str = "exact",
     summaries: DataFrame | None = None,
+    exchange: str | None = None,
 ) -> DataFrame:
     """Per trading day and exchange, quartiles of open-to-close changes.
 
     ``method`` is ``exact`` (element at rank floor(n*p)+1) or ``approx``
-    (a sketch).  ``n_events`` is twice the number of instruments.
+    (a sketch).  ``n_events`` is twice the number of instruments.  With
+    ``exchange``, only that exchange's changes are computed.
     """
     changes = daily_open_to_close_changes(ticks, summaries)
+    if exchange is not None:
+        changes = changes.filter(F.col("exchange") == exchange)
     groups = ["trade_date", "exchange"]
     if method == "exact":
         q = exact_percentiles(changes, groups, "change")

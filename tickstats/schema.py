@@ -27,19 +27,6 @@ FEED_SCHEMA = T.StructType(
     ]
 )
 
-# The five positional fields of a tick text line, plus a sixth slot that is
-# only filled when a line carries more than five fields.
-TICK_LINE_SCHEMA = T.StructType(
-    [
-        T.StructField("id", T.StringType()),
-        T.StructField("sec_type", T.StringType()),
-        T.StructField("last", T.StringType()),
-        T.StructField("trading_time", T.StringType()),
-        T.StructField("trading_date", T.StringType()),
-        T.StructField("extra_field", T.StringType()),
-    ]
-)
-
 FEED_BATCHES_SCHEMA = T.StructType(
     [
         T.StructField("batch_id", T.LongType()),
