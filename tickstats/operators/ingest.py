@@ -233,17 +233,6 @@ events AS (
   FROM tick_feed GROUP BY seq
 )""".replace("{CONTENT_KEY}", content_key_sql())
 
-# The same events when "first" means the first file in landing order; rows of
-# files missing from feed_batches are left out.
-EVENTS_BY_LANDING_SQL = r"""
-events AS (
-  SELECT f.seq, arg_min(f.batch_id, {'l': b.landed_at, 'b': f.batch_id}) AS batch_id,
-         arg_min({'id': f.id, 'sec_type': f.sec_type, 'last': f.last, 'trading_time': f.trading_time,
-                  'trading_date': f.trading_date, 'received_at': f.received_at},
-                 {'l': b.landed_at, 'b': f.batch_id, 'r': f.received_at, {CONTENT_KEY_F}}) AS r
-  FROM tick_feed f JOIN feed_batches b ON f.batch_id = b.batch_id GROUP BY f.seq
-)""".replace("{CONTENT_KEY_F}", content_key_sql("f."))
-
 _TICKS_REST_SQL = r""", flat AS (
   SELECT seq, batch_id, r.id AS id, r.sec_type AS sec_type, r.last AS last,
          r.trading_time AS trading_time, r.trading_date AS trading_date, r.received_at AS received_at FROM events
@@ -282,6 +271,17 @@ def ticks_sql(events_sql: str = _EVENTS_BY_BATCH_SQL) -> str:
     return "WITH " + events_sql + _TICKS_REST_SQL
 
 
+def first_valid_ticks_sql(rows_sql: str, arrival: str) -> str:
+    """Common table expressions ending in ``ticks``: of each seq the first valid row by ``arrival``.
+
+    ``rows_sql`` selects the feed's rows, with ``landed_at`` if ``arrival`` names it.
+    """
+    content = ", ".join(f"{c} IS NOT NULL, coalesce({c}, '')" for c in _RAW_FIELDS)
+    first = f"QUALIFY row_number() OVER (PARTITION BY seq ORDER BY {arrival}, sec_type IS NULL, {content}) = 1"
+    rest = _TICKS_REST_SQL[_TICKS_REST_SQL.index("), checked AS") :]
+    return f"WITH flat AS ({rows_sql}" + rest.replace("WHERE reason IS NULL", f"WHERE reason IS NULL {first}")
+
+
 TICKS_SQL = ticks_sql()
 
 TICK_TABLE_SQL = TICKS_SQL + """
