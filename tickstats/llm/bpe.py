@@ -7,8 +7,8 @@ A text is split by the vocabulary's pattern and every piece becomes token ids:
 2. Other pieces are merged pair by pair, lowest rank first, with a heap over a
    linked list of bytes, so a piece of n bytes costs O(n log n) however long it is.
 
-Words recur, so each Python worker remembers the packed ids of the words it has
-seen first (at most ``WORDS_KEPT``).  Splitting at single spaces is exact because the
+Words recur, so each Python worker remembers the packed ids of the words of letters it
+has seen first (at most ``WORDS_KEPT``).  Splitting at single spaces is exact because the
 pattern never matches across the border between a word and a following space.
 """
 
@@ -21,6 +21,8 @@ from array import array
 from collections.abc import Iterable
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from itertools import pairwise
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +36,8 @@ from tickstats.llm.workers import built_once
 #: Contractions, letters, digits, other symbols, white space: the split pattern of the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
-WORDS_KEPT = 250_000
+#: Words and other pieces that a worker remembers, and the characters of the longest of them.
+WORDS_KEPT, PIECES_KEPT, LONGEST_KEPT = 250_000, 20_000, 100
 
 #: A space between white space: cutting there would split a run of white space.
 SPACE_IN_RUN = re.compile(r" (?<=\s )(?=\s|\Z)")
@@ -109,26 +112,29 @@ class PerfectHash:
 class _Words(dict):
     """Packed ids of `` word`` by word, filled on first use.
 
-    Letters followed by punctuation are two pieces, so such a word is put
-    together from the word without its punctuation.
+    Only words of letters are kept.  A word with other characters is put
+    together from its pieces, so that its letters are merged once, whatever follows them.
     """
 
     def __init__(self, coder: BytePairCoder):
         super().__init__()
         self.coder = coder
-        self.marks = lru_cache(1_000)(coder.pack)
+        self.other = lru_cache(PIECES_KEPT)(coder.pack_piece)
 
     def __missing__(self, word: str) -> bytes:
-        letters = word.rstrip(".,;:!?")
-        if not letters.isalpha():
-            packed = self.coder.pack(" " + word)
-        elif len(letters) < len(word):
-            packed = self[letters] + self.marks(word[len(letters) :])
-        else:
+        if len(word) > LONGEST_KEPT:
+            return self.coder.pack(" " + word)
+        if word.isalpha():
             packed = self.coder.pack_piece(" " + word)
-        if len(self) < WORDS_KEPT:
-            self[word] = packed
-        return packed
+            if len(self) < WORDS_KEPT:
+                self[word] = packed
+            return packed
+        letters = word.rstrip(punctuation)
+        if letters.isalpha():
+            return self[letters] + self.other(word[len(letters) :])
+        first, *rest = self.coder.pattern.findall(" " + word)
+        start = self[first[1:]] if first[1:].isalpha() else self.other(first)
+        return start + b"".join(map(self.other, rest))
 
 
 class BytePairCoder:
@@ -161,14 +167,14 @@ class BytePairCoder:
     def merge(self, piece: bytes) -> list[int]:
         """Ids of a piece: the adjacent pair of lowest rank is merged, leftmost first.
 
-        ``end[i]`` is where the part that starts at byte i ends (0: merged away).
-        A heap entry holds a pair's rank, start and end in one integer; it is
-        stale when no two parts span these bytes any more.
+        ``end[i]`` is where the part that starts at byte i ends, or n when it was
+        merged away; ``end[n]`` is 0.  A heap entry holds a pair's rank, start and end
+        in one integer; it is stale when no two parts span these bytes any more.
         """
         n, rank_of = len(piece), self.ranks.get
         bits = n.bit_length()
         mask = (1 << bits) - 1
-        end = list(range(1, n + 1))
+        end = [*range(1, n + 1), 0]
         before = list(range(-1, n))
         heap = [
             (rank << bits | i) << bits | i + 2
@@ -180,14 +186,14 @@ class BytePairCoder:
             entry = heappop(heap)
             i, stop = entry >> bits & mask, entry & mask
             middle = end[i]
-            if not middle or middle >= n or end[middle] != stop:
+            if end[middle] != stop:
                 continue
-            end[i], end[middle] = stop, 0
+            end[i], end[middle] = stop, n
             before[stop] = i
             if stop < n and (rank := rank_of(piece[i : end[stop]])) is not None:
                 heappush(heap, (rank << bits | i) << bits | end[stop])
-            if (left := before[i]) >= 0 and (rank := rank_of(piece[left:stop])) is not None:
-                heappush(heap, (rank << bits | left) << bits | stop)
+            if i and (rank := rank_of(piece[before[i] : stop])) is not None:
+                heappush(heap, (rank << bits | before[i]) << bits | stop)
         ids, i = [], 0
         while i < n:
             ids.append(self.ranks[piece[i : end[i]]])
@@ -230,7 +236,9 @@ def decode_ids(df: DataFrame, vocabulary, ids_col: str = "token_ids", out_col: s
     @F.arrow_udf("binary")
     def decode(rows: pa.Array) -> pa.Array:
         coder = built_once(vocabulary, _coder)
-        return pa.array([coder.decode(row.as_py() or ()) for row in rows], pa.binary())
+        ids = rows.flatten().to_numpy()
+        ends = np.cumsum([0, *rows.value_lengths().fill_null(0).to_pylist()])
+        return pa.array([coder.decode(ids[a:b].tolist()) for a, b in pairwise(ends)], pa.binary())
 
     return df.withColumn(out_col, decode(F.col(ids_col)))
 
