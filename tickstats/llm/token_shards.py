@@ -16,6 +16,9 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
+from itertools import pairwise
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +36,9 @@ BLOCK_IDS = 500_000
 ROUNDS, LEAST_PAIRS = 4, 8
 SLOT_BITS = 16
 DOCS_AT_ONCE = 500
-WORDS_KEPT = 600_000
+WORDS_KEPT, MARKS_KEPT = 600_000, 1_000
+#: How the vocabulary writes a space.
+SPACE = "\u0120"
 
 BLOCK_SCHEMA = (
     "shard int, start long, doc_ids array<bigint>, n_tokens array<bigint>, "
@@ -56,7 +61,8 @@ class WordEncoder:
     """Encodes texts with a ``tokenizers`` model, each recurring word once.
 
     The model never joins a word with the space after it, so a text may be cut
-    before each space that stands alone; other texts are encoded whole.
+    before each space that stands alone; other texts are encoded whole.  Nor does
+    it join letters with punctuation after them, so these are encoded apart.
     """
 
     def __init__(self, definition: str):
@@ -66,19 +72,39 @@ class WordEncoder:
         self.model = Tokenizer.from_str(definition)
         self.model.encode_special_tokens = True
         self.words: dict[str, bytes] = {}
+        self.marks = lru_cache(MARKS_KEPT)(lambda marks: self._encode([marks])[0])
+        vocabulary = self.model.get_vocab()
+        self.opens_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.opens_word[[number for token, number in vocabulary.items() if token.startswith(SPACE)]] = True
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.model.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Packed ids of `` word`` for words of letters, from one text that is cut where a token opens with a space."""
+        packed = self._encode(["".join(" " + word for word in words)])[0]
+        starts = np.flatnonzero(self.opens_word[np.frombuffer(packed, "<u4")]) * 4
+        return [packed[a:b] for a, b in pairwise([*starts.tolist(), len(packed)])]
+
+    def _learn(self, words: set[str]) -> None:
+        stems = {word: word.rstrip(punctuation) for word in words}
+        letters = list({stem for stem in stems.values() if stem.isalpha()}.difference(self.words))
+        if letters:
+            self.words.update(zip(letters, self._encode_words(letters), strict=True))
+        others = [word for word, stem in stems.items() if not stem.isalpha()]
+        self.words.update(zip(others, self._encode([" " + word for word in others]), strict=True))
+        for word, stem in stems.items():
+            if word not in self.words:
+                self.words[word] = self.words[stem] + self.marks(word[len(stem) :])
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed 32-bit ids of each text."""
         if len(self.words) > WORDS_KEPT:
             self.words.clear()
         parts = [[text] if SPACE_IN_RUN.search(text) else text.split(" ") for text in texts]
         firsts = self._encode([p[0] for p in parts])
-        new = list(set().union(*(p[1:] for p in parts)).difference(self.words))
-        self.words.update(zip(new, self._encode([" " + word for word in new]), strict=True))
+        self._learn(set().union(*(p[1:] for p in parts)).difference(self.words))
         return [first + b"".join(map(self.words.__getitem__, p[1:])) for first, p in zip(firsts, parts, strict=True)]
 
 
