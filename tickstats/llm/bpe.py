@@ -37,7 +37,7 @@ from tickstats.llm.workers import built_once
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: Words and other pieces that a worker remembers, and the characters of the longest of them.
-WORDS_KEPT, PIECES_KEPT, LONGEST_KEPT = 250_000, 20_000, 100
+WORDS_KEPT, PIECES_KEPT, LONGEST_KEPT = 340_000, 20_000, 100
 
 #: A space between white space: cutting there would split a run of white space.
 SPACE_IN_RUN = re.compile(r" (?<=\s )(?=\s|\Z)")
@@ -103,9 +103,9 @@ class PerfectHash:
 
     def get(self, key: bytes) -> int | None:
         """The key's number, or None when it is not one of the keys."""
-        bucket, start, step = self._hashes(key)
-        shift = self.shift[bucket]
-        slot = self.slots[-shift - 1 if shift < 0 else self._place(start, step, shift)]
+        h = xxhash.xxh3_64_intdigest(key)
+        shift = self.shift[h % self.n_buckets]
+        slot = self.slots[-shift - 1 if shift < 0 else self._place(h >> 32, h & 0xFFFFFFFF | 1, shift)]
         return slot[1] if slot[0] == key else None
 
 
