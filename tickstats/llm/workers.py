@@ -1,7 +1,8 @@
-"""Objects that a Python worker builds once from a broadcast value and keeps."""
+"""An object that a Python worker builds once from a broadcast value and keeps."""
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable
 from typing import Any
 
@@ -9,8 +10,14 @@ _built: dict[Callable, tuple[Any, Any]] = {}
 
 
 def built_once(shared, build: Callable[[Any], Any]) -> Any:
-    """``build(shared.value)``, built anew only when this worker meets another value."""
+    """``build(shared.value)``, built anew only when this worker meets another value or ``build``.
+
+    Workers outlive the job that fills them, so each keeps only its latest
+    object, and frees the one before (which may refer to itself) first.
+    """
     value = shared.value
     if build not in _built or _built[build][0] is not value:
+        _built.clear()
+        gc.collect()
         _built[build] = (value, build(value))
     return _built[build][1]
