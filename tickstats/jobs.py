@@ -13,7 +13,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickstats.operators import audit, changes, daily, hourly, ingest
+from tickstats.operators import audit, changes, daily, hourly, indices, ingest, volume
 from tickstats.operators.ranking import BOTTOM, TOP, nest_ranked
 from tickstats.plans import dashboards as db
 from tickstats.plans import exports as ex
@@ -181,6 +181,17 @@ def adjacent_hour_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.adjacent_hour_changes(hours(spark, data_dir)).drop("exchange")
 
 
+def hourly_volume_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prices, traded volume and volume-weighted mean price per instrument and hour."""
+    return volume.hourly_volume_bars(ticks(spark, data_dir), volume.event_sizes(feed(spark, data_dir)))
+
+
+def equity_index_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely each equity's hourly moves follow those of its indices."""
+    instruments = read_table(spark, table_path(data_dir, "instruments"))
+    return indices.equity_index_correlation(changes.adjacent_hour_changes(hours(spark, data_dir)), instruments)
+
+
 # Daily statistics and movers
 
 
@@ -240,6 +251,11 @@ def daily_price_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.daily_open_to_close_changes(ticks(spark, data_dir))
 
 
+def overnight_price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's opening price against the close of the instrument's previous day."""
+    return daily.overnight_price_gaps(hours(spark, data_dir))
+
+
 def daily_time_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.daily_time_bounds(ticks(spark, data_dir))
 

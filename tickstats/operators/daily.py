@@ -7,11 +7,13 @@ times open on the lowest seq and close on the highest.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickstats.functions.columns import exact_mean, trade_date_of
 from tickstats.operators.hourly import DAY_KEYS, merge_summaries
+from tickstats.operators.indices import index_members
+from tickstats.operators.ingest import TICKS_SQL
 
 _DAY = ["instrument_id", "trade_date"]
 
@@ -37,6 +39,24 @@ def daily_price_change(summaries: DataFrame, min_ticks: int = 2) -> DataFrame:
     )
 
 
+def overnight_price_gaps(summaries: DataFrame) -> DataFrame:
+    """The change from an instrument's previous day's closing price to each day's opening price.
+
+    The previous day is the latest earlier one with ticks; an instrument's first
+    day has no row.  Columns: instrument_id, trade_date, prev_date, prev_close,
+    open_price, gap.
+    """
+    days = merge_summaries(summaries, DAY_KEYS)
+    w = Window.partitionBy("instrument_id").orderBy("trade_date")
+    return days.select(
+        "instrument_id",
+        "trade_date",
+        F.lag("trade_date").over(w).alias("prev_date"),
+        F.lag("close_price").over(w).alias("prev_close"),
+        "open_price",
+    ).filter("prev_date IS NOT NULL").withColumn("gap", (F.col("open_price") - F.col("prev_close")).cast("decimal(18,6)"))
+
+
 def index_member_changes(changes: DataFrame, instruments: DataFrame) -> DataFrame:
     """Per index and trading day: the mean change of its member equities and its own change.
 
@@ -45,12 +65,7 @@ def index_member_changes(changes: DataFrame, instruments: DataFrame) -> DataFram
     out.  Columns: index_id, trade_date, n_members, n_changes,
     mean_member_change, index_change.
     """
-    members = (
-        instruments.filter("sec_type = 'E'")
-        .select("instrument_id", F.explode("related_indices").alias("index_id"))
-        .filter("index_id IS NOT NULL")
-        .distinct()
-    )
+    members = index_members(instruments)
     sizes = members.groupBy("index_id").agg(F.count("*").alias("n_members"))
     day = changes.select("instrument_id", "trade_date", "change")
     by_members = day.join(members, "instrument_id").select("index_id", "trade_date", F.col("change").alias("member_change"))
@@ -129,3 +144,16 @@ def daily_open_close(collapsed: DataFrame) -> DataFrame:
         "close_price",
         (F.col("close_price") - F.col("open_price")).alias("change"),
     )
+
+
+OVERNIGHT_PRICE_GAPS_SQL = TICKS_SQL + """
+, days AS (
+  SELECT instrument_id, trade_date, arg_min(price, {'t': ts, 's': seq}) AS open_price,
+         arg_max(price, {'t': ts, 's': seq}) AS close_price
+  FROM ticks GROUP BY instrument_id, trade_date
+), paired AS (
+  SELECT instrument_id, trade_date, lag(trade_date) OVER w AS prev_date, lag(close_price) OVER w AS prev_close, open_price
+  FROM days WINDOW w AS (PARTITION BY instrument_id ORDER BY trade_date)
+)
+SELECT *, open_price - prev_close AS gap FROM paired WHERE prev_date IS NOT NULL
+"""

@@ -270,6 +270,25 @@ ADJACENT_HOUR_CHANGES_SQL = TICKS_SQL + HOURLY_MEAN_CTE + """
 SELECT instrument_id, trade_date, hour, mean_price, next_mean_price, change FROM adjacent
 """
 
+EQUITY_INDEX_CORRELATION_SQL = TICKS_SQL + HOURLY_MEAN_CTE + """
+, members AS (
+  SELECT DISTINCT instrument_id, index_id
+  FROM (SELECT instrument_id, unnest(related_indices) AS index_id FROM instruments WHERE sec_type = 'E')
+  WHERE index_id IS NOT NULL
+), matched AS (
+  SELECT m.instrument_id, m.index_id, e.change AS y, i.change AS x
+  FROM members m JOIN adjacent e ON e.instrument_id = m.instrument_id
+  JOIN adjacent i ON i.instrument_id = m.index_id AND i.trade_date = e.trade_date AND i.hour = e.hour
+), pairs AS (
+  SELECT instrument_id, index_id, count(*) AS n_hours, least(max(x) - min(x), max(y) - min(y)) > 1e-9 AS varies,
+         avg(x * y) - avg(x) * avg(y) AS xy, avg(x * x) - avg(x) ** 2 AS xx, avg(y * y) - avg(y) ** 2 AS yy
+  FROM matched GROUP BY ALL HAVING count(*) >= 2
+)
+SELECT instrument_id, index_id, n_hours, CASE WHEN varies THEN xy / sqrt(xx * yy) END AS correlation,
+       CASE WHEN varies THEN xy / xx END AS slope
+FROM pairs
+"""
+
 DAILY_CHANGE_STATS_SQL = TICKS_SQL + HOURLY_LAST_CTE + "SELECT * FROM change_stats"
 
 DAILY_CHANGE_STATS_SAMPLE_SQL = TICKS_SQL + HOURLY_MEAN_CTE + """
