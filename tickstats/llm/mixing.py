@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from typing import Any
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -119,15 +119,23 @@ def mixing_plan(sized: DataFrame, weights: Sequence[float], share: float, repeat
     names = {key: key[1:] if key else None for key in totals}
     targets = share_budget({names[k]: words for k, words in totals.items()}, weights, share, repeats)
 
-    def choose(key: tuple[Any, ...], lengths: pd.DataFrame) -> pd.DataFrame:
-        total, target = totals[key[0]], targets[names[key[0]]]
+    def choose(key: tuple[Any, ...], lengths: pa.Table) -> pa.Table:
+        source, n = key[0].as_py(), len(lengths)
+        total, target = totals[source], targets[names[source]]
         copies = int(target // total) if total else 0
         extra = fill_budget(lengths["size"].to_numpy(), lengths["n"].to_numpy(), round(target - copies * total))
-        return lengths.assign(source_size=total, target=target, copies=copies, extra=extra).drop(columns="n")
+        return pa.table({
+            "source_key": pa.array([source] * n, pa.string()),
+            "size": lengths["size"],
+            "source_size": pa.array([total] * n, pa.int64()),
+            "target": pa.array([target] * n, pa.float64()),
+            "copies": pa.array([copies] * n, pa.int32()),
+            "extra": pa.array(extra, pa.int64()),
+        })
 
     lengths = sized.groupBy("source_key", "size").agg(F.count("*").alias("n"))
     plan = cut_lineage(
-        lengths.groupBy("source_key").applyInPandas(
+        lengths.groupBy("source_key").applyInArrow(
             choose, "source_key string, size long, source_size long, target double, copies int, extra long"
         )
     )
