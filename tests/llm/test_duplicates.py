@@ -4,9 +4,11 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 import xxhash
 
+from tickstats.llm import minhash
 from tickstats.llm.components import connected_components
 from tickstats.llm.exact_dedup import drop_exact_duplicates, exact_duplicate_report
 from tickstats.llm.simhash import drop_near_duplicates, fingerprint_links, near_duplicate_report
@@ -120,3 +122,42 @@ def test_one_row_of_each_exact_group_stays(spark):
 @pytest.mark.parametrize("keep", [drop_exact_duplicates, lambda docs: drop_near_duplicates(docs, 3, 2)])
 def test_empty_tables_give_empty_results(spark, keep):
     assert keep(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def brute_shingles(text, n):
+    words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+    return {" ".join(words[i : i + n]) for i in range(max(1, len(words) - n + 1))} if words else set()
+
+
+@pytest.mark.parametrize("words, similarity", [(3, 0.85), (5, 0.8)])
+def test_minhash_components_match_brute_force(spark, words, similarity):
+    texts = [*words_with_changes(5, 220), None, "", " \t", "two words", "Two  Words", "one", LONG, LONG + "end"]
+    base = texts[0].split()
+    texts += [" ".join([*base[:i], f"other{i}", *base[i + 1 :]]) for i in range(120)] * 2
+    docs = [(2000 - i, text, "x") for i, text in enumerate(texts)]
+    got = minhash.near_duplicates(spark.createDataFrame(docs, SCHEMA).repartition(5), words, similarity).collect()
+    sets = {doc_id: brute_shingles(text, words) for doc_id, text, _ in docs}
+    assert {r.doc_id: r.n_shingles for r in got} == {k: len(v) for k, v in sets.items()}
+
+    def linked(a, b):
+        return bool(sets[a]) and 100 * len(sets[a] & sets[b]) >= round(100 * similarity) * len(sets[a] | sets[b])
+
+    want = reachable(sets, linked)
+    assert {r.doc_id: r.component_id for r in got} == want
+    assert all(r.kept == (r.doc_id == r.component_id) for r in got)
+    assert 20 < len(set(want.values())) < len(texts) - 150
+
+
+def test_minhash_of_odd_tables(spark):
+    assert minhash.near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
+    rows = [(None, "a b c", "x"), (3, "a b c", "y"), (3, "a b c", "y"), (3, "unlike any other", "z"), (None, None, "z")]
+    got = minhash.near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0) for r in got) == [(0, 0), (0, 3), (3, 3), (3, 3), (3, 3)]
+
+
+def test_signatures_are_compared_until_they_can_no_longer_match():
+    rng = np.random.default_rng(0)
+    signatures = rng.integers(0, 2, (60, 48))
+    a, b = minhash.matching_pairs(signatures[:25], signatures, 27)
+    counts = (signatures[:25, None] == signatures[None]).sum(axis=2)
+    assert set(zip(a.tolist(), b.tolist())) == set(zip(*(i.tolist() for i in np.nonzero(counts >= 27))))

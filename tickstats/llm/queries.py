@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickstats.llm import (
+    alignment,
     bpe,
+    clustering,
     exact_dedup,
     language_id,
+    minhash,
     mixing,
     quality_model,
     quality_rules,
@@ -21,6 +24,8 @@ from tickstats.sources.feed import read_table, table_path
 
 #: Near duplicates: words in a shingle, and the most bits in which linked fingerprints differ.
 SHINGLE_WORDS, MAX_BITS = 3, 2
+#: Least similarity of the word sets that MinHash links.
+SET_SIMILARITY = 0.85
 SHARDS = 24
 
 
@@ -82,3 +87,18 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate component of each document."""
     return simhash.near_duplicate_report(documents(spark, data_dir), SHINGLE_WORDS, MAX_BITS)
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of each embedding vector."""
+    return clustering.cluster_report(read_table(spark, table_path(data_dir, "embeddings")))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The component of each document among those with nearly the same shingles."""
+    return minhash.near_duplicates(documents(spark, data_dir), SHINGLE_WORDS, SET_SIMILARITY)
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document."""
+    return alignment.align_tokens(documents(spark, data_dir), token_shards.tokenizer_json(), alignment.piece_model())
