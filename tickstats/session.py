@@ -98,6 +98,18 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, name: str = "step") -> DataFrame:
+    """Write ``df`` to a new table in the shared output folder and return it as read from there.
+
+    Like :func:`cut_lineage`, but compressed, and with the size of its files as the
+    planner's estimate.  A checkpoint keeps the estimate of its old plan, which
+    multiplies with every join, so long chains of joins need this form.
+    """
+    path = fresh_output_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_path(uri: str) -> str:
     """Strip a ``file:`` scheme so a path can be handed to the local filesystem."""
     if uri.startswith("file:"):
