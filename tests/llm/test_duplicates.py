@@ -129,8 +129,10 @@ def brute_shingles(text, n):
     return {" ".join(words[i : i + n]) for i in range(max(1, len(words) - n + 1))} if words else set()
 
 
-@pytest.mark.parametrize("words, similarity", [(3, 0.85), (5, 0.8)])
-def test_minhash_components_match_brute_force(spark, words, similarity):
+@pytest.mark.parametrize("words, similarity, limits", [(3, 0.85, {}), (5, 0.8, {"LIST_BLOCK": 20, "SET_BLOCK": 9000, "PARTNERS": 7})])
+def test_minhash_components_match_brute_force(spark, monkeypatch, words, similarity, limits):
+    for name, value in limits.items():
+        monkeypatch.setattr(minhash, name, value)
     texts = [*words_with_changes(5, 220), None, "", " \t", "two words", "Two  Words", "one", LONG, LONG + "end"]
     base = texts[0].split()
     texts += [" ".join([*base[:i], f"other{i}", *base[i + 1 :]]) for i in range(120)] * 2
@@ -155,9 +157,14 @@ def test_minhash_of_odd_tables(spark):
     assert sorted((r.doc_id or 0, r.component_id or 0) for r in got) == [(0, 0), (0, 3), (3, 3), (3, 3), (3, 3)]
 
 
-def test_signatures_are_compared_until_they_can_no_longer_match():
+def test_searches_on_signatures_and_on_sets_match_brute_force():
     rng = np.random.default_rng(0)
     signatures = rng.integers(0, 2, (60, 48))
-    a, b = minhash.matching_pairs(signatures[:25], signatures, 27)
-    counts = (signatures[:25, None] == signatures[None]).sum(axis=2)
-    assert set(zip(a.tolist(), b.tolist())) == set(zip(*(i.tolist() for i in np.nonzero(counts >= 27))))
+    for signature in signatures:
+        want = np.flatnonzero((signatures == signature).sum(axis=1) >= 27)
+        assert minhash.agreeing(signature, signatures, 27).tolist() == want.tolist()
+    sets = [np.unique(rng.choice(40, rng.integers(5, 38))).astype(np.uint64) for _ in range(80)]
+    search = minhash.similar_sets(sets, 0.7)
+    for number, own in enumerate(sets):
+        near = {i for i, s in enumerate(sets) if len(np.intersect1d(s, own)) >= 0.7 * len(np.union1d(s, own)) - 1e-9}
+        assert set(search(number).tolist()) | {number} == near
