@@ -13,7 +13,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickstats.operators import audit, changes, daily, hourly, indices, ingest, volume
+from tickstats.operators import audit, changes, daily, hourly, indices, ingest, quotes, revisions, volume
 from tickstats.operators.ranking import BOTTOM, TOP, nest_ranked
 from tickstats.plans import dashboards as db
 from tickstats.plans import exports as ex
@@ -25,13 +25,15 @@ from tickstats.plans.sql import hourly_price_stats_sql as _hourly_sql
 from tickstats.schema import (
     HOURLY_STATS_SCHEMA,
     MOVERS_SCHEMA,
+    QUARANTINE_SCHEMA,
     QUARTILES_SCHEMA,
     SAMPLE_MOVERS_SCHEMA,
-    TICK_COLUMNS,
 )
 from tickstats.session import cut_lineage, fresh_output_dir, output_root
+from tickstats.sources.documents import path_exists
 from tickstats.sources.feed import read_feed, read_feed_batches, read_table, table_path
 from tickstats.sources.report_csv import read_report_csv, write_report_csv
+from tickstats.sources.tick_table import read_tick_table, write_tick_table
 
 HOURLY_SORT = ["trade_date", "hour", "instrument_id"]
 
@@ -47,6 +49,13 @@ def feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tick table stored in the data folder if there is one, else the ticks of its feed.
+
+    ``ingest_tick_feed(spark, data_dir, out_dir=data_dir)`` stores it there.  Reports
+    then neither read nor shuffle the raw feed.
+    """
+    if path_exists(spark, f"{data_dir}/ticks"):
+        return read_tick_table(spark, f"{data_dir}/ticks")
     return ingest.land_ticks(feed(spark, data_dir))
 
 
@@ -73,20 +82,16 @@ def ingest_tick_feed(spark: SparkSession, data_dir: str, out_dir: str | None = N
     staged = fresh_output_dir(spark, "events")
     ingest.feed_events(feed(spark, data_dir)).write.parquet(staged)
     tick_rows, rejected = ingest.split_events(spark.read.parquet(staged))
-    (
-        tick_rows.hint("rebalance", "trade_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy("trade_date")
-        .parquet(f"{out_dir}/ticks")
-    )
+    write_tick_table(tick_rows, f"{out_dir}/ticks")
     rejected.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    landed = spark.read.parquet(f"{out_dir}/ticks")
-    return landed.select(*TICK_COLUMNS)
+    return read_tick_table(spark, f"{out_dir}/ticks")
 
 
 def quarantine_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.quarantine(feed(spark, data_dir))
+    """Write the rejected events to a quarantine table of their own, overwriting, and return it."""
+    path = job_folder(spark, "quarantine", data_dir)
+    ingest.quarantine(feed(spark, data_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(path)
 
 
 def feed_batch_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,6 +99,16 @@ def feed_batch_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.reconcile_batches(feed(spark, data_dir), batches)
 
 
+def hourly_report_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the hourly Paris report that late ticks revised, before and after."""
+    return revisions.hourly_report_revisions(ingest.feed_events(feed(spark, data_dir)))
+
+
+def ticks_with_standing_quote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every tick with the last quote known when it arrived."""
+    return quotes.ticks_with_standing_quote(ticks(spark, data_dir), feed(spark, data_dir))
+
+
 def feed_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     batches = read_feed_batches(spark, table_path(data_dir, "feed_batches"))
     return ingest.feed_latency(ingest.feed_events(feed(spark, data_dir)), batches)

@@ -1,12 +1,13 @@
 """From the raw feed to one typed row per event, plus its quarantine.
 
-Rows sharing a ``seq`` are one event.  The event's row is its earliest landed
-row (by ``received_at``, then ``batch_id``, then content), so a resend or an
-exact repeat never creates a second tick, and the event's ``batch_id`` is the
-smallest among its rows.  A single hash shuffle on ``seq`` does the
-deduplication; ``seq`` values never cluster, so the shuffle stays even however
-skewed the instruments are, and validation and typing run after it, spread
-over every shuffle partition.
+Rows sharing a ``seq`` are one event.  The event's row is its first valid row (by
+``received_at``, then ``batch_id``, then content), so a resend or an exact repeat
+never creates a second tick, and an invalid row never keeps a valid one out; an
+event without a valid row goes to the quarantine with its first row.  The event's
+``batch_id`` is the smallest among its rows.  A single hash shuffle on ``seq`` does
+the deduplication; ``seq`` values never cluster, so the shuffle stays even however
+skewed the instruments are, and validation and typing run after it, spread over
+every shuffle partition.
 """
 
 from __future__ import annotations
@@ -28,45 +29,33 @@ from tickstats.schema import TICK_COLUMNS
 _RAW_FIELDS = ["id", "sec_type", "last", "trading_time", "trading_date"]
 
 
-def content_order() -> list:
-    """Columns ordering rows of one seq by content, with no nulls: nulls sort first."""
-    cols = []
+def content_order() -> list[Column]:
+    """Order of rows that arrived together: by sec_type with nulls last, then by content with nulls first."""
+    cols = [F.col("sec_type").isNull(), F.coalesce("sec_type", F.lit(""))]
     for c in _RAW_FIELDS:
         cols += [F.col(c).isNotNull(), F.coalesce(F.col(c), F.lit(""))]
     return cols
 
 
-def feed_events(feed: DataFrame, batch_order: DataFrame | None = None) -> DataFrame:
-    """One row per distinct ``seq``: the event's first landed row and its reject reason.
+def feed_events(feed: DataFrame) -> DataFrame:
+    """One row per distinct ``seq``: the event's row and, if none of its rows is valid, its reject reason.
 
-    Columns: seq, batch_id, id, sec_type, last, trading_time, trading_date,
-    received_at (of the event's row) and reason.
-
-    ``batch_order`` (``batch_id``, ``landed_at``) switches "first" from the
-    smallest ``batch_id`` to the first file in landing order; rows whose file is
-    not listed there are left out.  Rows that tie on arrival are ordered by
-    content, each field with nulls first, so the choice never depends on the
-    order rows are read in.
+    Columns: seq, batch_id, first_received_at (when its first row came, valid or
+    not), then id, sec_type, last, trading_time, trading_date, received_at and reason
+    of the event's row.  Rows that tie on arrival are ordered by content, so the
+    choice never depends on the order rows are read in.
     """
-    if batch_order is not None:
-        feed = feed.join(batch_order.select("batch_id", "landed_at"), "batch_id", "inner")
-        first_file = F.min(F.struct("landed_at", "batch_id")).getField("batch_id")
-        arrival = [F.col("landed_at"), F.col("batch_id"), F.col("received_at")]
-    else:
-        first_file = F.min("batch_id")
-        arrival = [F.col("received_at"), F.col("batch_id")]
-    payload = F.struct(*_RAW_FIELDS, "received_at").alias("payload")
-    row_order = F.struct(*arrival, *content_order(), payload)
+    row = [*_RAW_FIELDS, "received_at", "reason"]
+    order = F.struct(F.col("reason").isNotNull(), "received_at", "batch_id", *content_order(), F.struct(*row).alias("row"))
     # Repeats are rare, so a map-side partial aggregate would sort every row
     # for almost no reduction: hash-partition on seq first and aggregate once
     # after the single shuffle.
-    events = feed.repartition("seq").groupBy("seq").agg(
-        first_file.alias("batch_id"), F.min(row_order).getField("payload").alias("row")
-    )
-    events = events.select(
-        "seq", "batch_id", *[F.col("row").getField(c).alias(c) for c in [*_RAW_FIELDS, "received_at"]]
+    events = feed.repartition("seq").withColumn("reason", reject_reason()).groupBy("seq").agg(
+        F.min("batch_id").alias("batch_id"),
+        F.min("received_at").alias("first_received_at"),
+        F.min(order).getField("row").alias("row"),
     )
-    return events.withColumn("reason", reject_reason())
+    return events.select("seq", "batch_id", "first_received_at", *[F.col("row").getField(c).alias(c) for c in row])
 
 
 def typed_ticks(valid_rows: DataFrame) -> DataFrame:
@@ -78,18 +67,18 @@ def typed_ticks(valid_rows: DataFrame) -> DataFrame:
         "sec_type",
         price_of("last").alias("price"),
         tick_timestamp().alias("ts"),
-        *[c for c in ("seq", "batch_id") if c in valid_rows.columns],
+        *[c for c in ("seq", "batch_id", "first_received_at") if c in valid_rows.columns],
     )
     return typed.withColumn("trade_date", trade_date_of("ts")).withColumn("hour", hour_of("ts"))
 
 
-def land_ticks(feed: DataFrame, batch_order: DataFrame | None = None) -> DataFrame:
+def land_ticks(feed: DataFrame) -> DataFrame:
     """The tick table: one typed row per valid event.
 
     Columns: instrument_id, symbol, exchange, sec_type, price, ts, trade_date,
     hour, seq, batch_id.
     """
-    events = feed_events(feed, batch_order)
+    events = feed_events(feed)
     return typed_ticks(events.filter(F.col("reason").isNull())).select(*TICK_COLUMNS)
 
 
@@ -98,9 +87,9 @@ def first_valid_ticks(rows: DataFrame, arrival: list[Column]) -> DataFrame:
 
     Invalid rows are dropped first, so they never keep a valid row of their
     seq out, and any number of files or batches can be taken together.  Rows that
-    tie are ordered by sec_type, nulls last, then by content.
+    tie are ordered as in :func:`content_order`.
     """
-    order = [*arrival, F.col("sec_type").isNull(), *content_order()]
+    order = [*arrival, *content_order()]
     first = F.min(F.struct(*order, F.struct(*_RAW_FIELDS, "batch_id").alias("payload"))).getField("payload")
     chosen = rows.filter(reject_reason().isNull()).groupBy("seq").agg(first.alias("row"))
     return typed_ticks(chosen.select("seq", "row.*")).select(*TICK_COLUMNS)
@@ -116,15 +105,12 @@ def rejected_rows(rows: DataFrame) -> DataFrame:
     )
 
 
-def quarantine(feed: DataFrame, batch_order: DataFrame | None = None) -> DataFrame:
+def quarantine(feed: DataFrame) -> DataFrame:
     """Every rejected event with the first rule it breaks.
 
     Columns: seq, batch_id, reason, raw_id, raw_last.
     """
-    events = feed_events(feed, batch_order)
-    return events.filter(F.col("reason").isNotNull()).select(
-        "seq", "batch_id", "reason", F.col("id").alias("raw_id"), F.col("last").alias("raw_last")
-    )
+    return split_events(feed_events(feed))[1]
 
 
 def split_events(events: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -180,14 +166,6 @@ def reconciliation_report(per_file: DataFrame, batches: DataFrame) -> DataFrame:
     )
 
 
-def content_key_sql(prefix: str = "") -> str:
-    """DuckDB struct fields ordering rows by content like :func:`content_order`."""
-    parts = []
-    for i, c in enumerate(_RAW_FIELDS):
-        parts.append(f"'n{i}': {prefix}{c} IS NOT NULL, 'v{i}': coalesce({prefix}{c}, '')")
-    return ", ".join(parts)
-
-
 def feed_latency(events: DataFrame, batches: DataFrame, late_after_seconds: float = 3600.0) -> DataFrame:
     """Per landed file: its ticks and how late the feed delivered them.
 
@@ -224,18 +202,7 @@ def feed_latency(events: DataFrame, batches: DataFrame, late_after_seconds: floa
 
 # DuckDB SQL over a view ``tick_feed`` that states what the tick table holds.
 # Other SQL statements build on it as a common table expression.
-_EVENTS_BY_BATCH_SQL = r"""
-events AS (
-  SELECT seq, min(batch_id) AS batch_id,
-         arg_min({'id': id, 'sec_type': sec_type, 'last': last, 'trading_time': trading_time,
-                  'trading_date': trading_date, 'received_at': received_at},
-                 {'r': received_at, 'b': batch_id, {CONTENT_KEY}}) AS r
-  FROM tick_feed GROUP BY seq
-)""".replace("{CONTENT_KEY}", content_key_sql())
-
-_TICKS_REST_SQL = r""", flat AS (
-  SELECT seq, batch_id, r.id AS id, r.sec_type AS sec_type, r.last AS last,
-         r.trading_time AS trading_time, r.trading_date AS trading_date, r.received_at AS received_at FROM events
+_CHECKED_SQL = r"""WITH flat AS ({rows}
 ), checked AS (
   SELECT *,
     CASE
@@ -250,7 +217,9 @@ _TICKS_REST_SQL = r""", flat AS (
                         '^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9][.][0-9]{3}\z'), false) THEN 'bad_time'
     END AS reason
   FROM flat
-), typed AS (
+), events AS ("""
+
+_TYPED_SQL = r"""), typed AS (
   SELECT id AS instrument_id,
          regexp_extract(id, '(?s)^(.+)[.]([^.]+)\z', 1) AS symbol,
          regexp_extract(id, '(?s)^(.+)[.]([^.]+)\z', 2) AS exchange,
@@ -258,17 +227,14 @@ _TICKS_REST_SQL = r""", flat AS (
          CAST(trim(last, ' ') AS DECIMAL(18,6)) AS price,
          CAST(strftime(CAST(strptime(trading_date, '%d-%m-%Y') AS DATE), '%Y-%m-%d') || ' ' || trading_time
               AS TIMESTAMP) AS ts,
-         seq, batch_id, received_at
-  FROM checked WHERE reason IS NULL
+         * EXCLUDE (id, sec_type, last, trading_time, trading_date)
+  FROM events WHERE reason IS NULL
 ), ticks AS (
   SELECT *, CAST(ts AS DATE) AS trade_date, CAST(hour(ts) AS INTEGER) AS hour FROM typed
 )
 """
 
-
-def ticks_sql(events_sql: str = _EVENTS_BY_BATCH_SQL) -> str:
-    """Common table expressions ending in ``ticks``, the tick table, for a given events rule."""
-    return "WITH " + events_sql + _TICKS_REST_SQL
+_CONTENT_SQL = "sec_type IS NULL, sec_type, " + ", ".join(f"{c} IS NOT NULL, coalesce({c}, '')" for c in _RAW_FIELDS)
 
 
 def first_valid_ticks_sql(rows_sql: str, arrival: str) -> str:
@@ -276,13 +242,16 @@ def first_valid_ticks_sql(rows_sql: str, arrival: str) -> str:
 
     ``rows_sql`` selects the feed's rows, with ``landed_at`` if ``arrival`` names it.
     """
-    content = ", ".join(f"{c} IS NOT NULL, coalesce({c}, '')" for c in _RAW_FIELDS)
-    first = f"QUALIFY row_number() OVER (PARTITION BY seq ORDER BY {arrival}, sec_type IS NULL, {content}) = 1"
-    rest = _TICKS_REST_SQL[_TICKS_REST_SQL.index("), checked AS") :]
-    return f"WITH flat AS ({rows_sql}" + rest.replace("WHERE reason IS NULL", f"WHERE reason IS NULL {first}")
+    first = f"row_number() OVER (PARTITION BY seq ORDER BY {arrival}, {_CONTENT_SQL}) = 1"
+    return _CHECKED_SQL.replace("{rows}", rows_sql) + f"SELECT * FROM checked WHERE reason IS NULL QUALIFY {first}" + _TYPED_SQL
 
 
-TICKS_SQL = ticks_sql()
+TICKS_SQL = _CHECKED_SQL.replace("{rows}", "SELECT * FROM tick_feed") + f"""
+  SELECT * REPLACE (min(batch_id) OVER (PARTITION BY seq) AS batch_id),
+         min(received_at) OVER (PARTITION BY seq) AS first_received_at
+  FROM checked
+  QUALIFY row_number() OVER (PARTITION BY seq ORDER BY reason IS NOT NULL, received_at, batch_id, {_CONTENT_SQL}) = 1
+""" + _TYPED_SQL
 
 TICK_TABLE_SQL = TICKS_SQL + """
 SELECT instrument_id, symbol, exchange, sec_type, price, ts, trade_date, hour, seq, batch_id
@@ -290,7 +259,7 @@ FROM ticks
 """
 
 QUARANTINE_SQL = TICKS_SQL + """
-SELECT seq, batch_id, reason, id AS raw_id, last AS raw_last FROM checked WHERE reason IS NOT NULL
+SELECT seq, batch_id, reason, id AS raw_id, last AS raw_last FROM events WHERE reason IS NOT NULL
 """
 
 FEED_RECONCILIATION_SQL = r"""

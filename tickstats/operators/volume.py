@@ -12,11 +12,12 @@ from tickstats.operators.ingest import TICKS_SQL
 def event_sizes(feed: DataFrame) -> DataFrame:
     """seq, instrument_id and size of every event whose ``last_volume`` is known: digits only, spaces around them aside.
 
-    Where the rows of an event disagree, the largest size holds.
+    Where the rows of an event disagree, the largest size holds.  A number too long for
+    64 bits counts as unknown.
     """
     text = F.trim("last_volume")
-    known = feed.filter(text.rlike(r"^[0-9]+\z")).select("seq", F.col("id").alias("instrument_id"), text.cast("bigint").alias("size"))
-    return known.groupBy("seq", "instrument_id").agg(F.max("size").alias("size"))
+    known = feed.filter(text.rlike(r"^[0-9]+\z")).select("seq", F.col("id").alias("instrument_id"), text.try_cast("bigint").alias("size"))
+    return known.filter("size IS NOT NULL").groupBy("seq", "instrument_id").agg(F.max("size").alias("size"))
 
 
 def hourly_volume_bars(ticks: DataFrame, sizes: DataFrame) -> DataFrame:
