@@ -60,3 +60,19 @@ def test_shuffle_counts(spark):
     # Plus the instrument-day window and the top-k per day.
     assert _shuffles(rp.daily_movers(ticks, "top")) == 4
     assert _shuffles(rp.adjacent_hour_movers(ticks, "top")) == 4
+
+
+def test_reports_on_stored_ticks_skip_the_feed_and_prune_dates(spark, tmp_path):
+    folder = str(tmp_path / "tables")
+    feed = jobs.feed(spark, data_dir("sf0.001"))
+    feed.write.parquet(f"{folder}/tick_feed.parquet")
+    direct = rp.hourly_price_stats(jobs.ticks(spark, folder)).collect()
+    jobs.ingest_tick_feed(spark, folder, out_dir=folder)
+
+    stored = rp.hourly_price_stats(jobs.ticks(spark, folder))
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, direct))
+    one_day = stored.filter("trade_date = DATE'2025-03-11'")
+    plan = _plan(one_day)
+    assert "hashpartitioning(seq" not in plan and "tick_feed" not in plan
+    assert "PartitionFilters: [isnotnull(trade_date" in plan
+    assert _shuffles(one_day) == 1

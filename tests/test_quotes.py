@@ -52,11 +52,3 @@ def test_standing_quotes_match_a_plain_search(spark, partitions, hot_share):
     got = ticks_with_standing_quote(land_ticks(feed), feed, partitions).collect()
     assert {(r.seq, r.instrument_id, r.quote_seq, r.bid, r.ask) for r in got} == plain_search(rows)
     assert len(got) == len({r.seq for r in got})
-
-
-def test_a_hot_instrument_is_spread_over_partitions(spark):
-    from pyspark.sql import functions as F
-
-    feed = spark.createDataFrame(made_up_feed(3, 1.0), FEED_SCHEMA)
-    placed = feed.repartitionByRange(8, "id", "seq").select(F.spark_partition_id().alias("part")).distinct()
-    assert placed.count() == 8

@@ -5,8 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 
-from tickstats.operators.ingest import land_ticks
-from tickstats.plans import reports as rp
+from tickstats.plans.stored import reports_from_tick_files
 from tickstats.sources.tick_lines import land_tick_lines, parse_tick_lines
 
 
@@ -36,9 +35,30 @@ def test_lines_are_split_typed_and_filtered(spark, tmp_path):
     ]
 
 
-def test_reports_run_on_stored_text_lines(spark, tmp_path):
-    (tmp_path / "lines.csv").write_text("AAA.FR,E,9.5,09:00:00.000,08-11-2021\nAAA.FR,E,10.5,10:00:00.000,08-11-2021\n")
-    ticks = land_ticks(land_tick_lines(spark, str(tmp_path / "lines.csv"), str(tmp_path / "feed")))
-    assert [r.n_ticks for r in rp.hourly_price_stats(ticks).collect()] == [1, 1]
-    assert [r.mean_change for r in rp.daily_movers(ticks, "top").collect()] in ([1.0], [])
-    assert [r.n_events for r in rp.exchange_change_quartiles(ticks).collect()] == [2]
+def test_places_do_not_depend_on_how_files_are_split(spark, tmp_path):
+    # Made-up lines that all share one time, so that only their place tells them apart.
+    lines = [f"N{i % 7}.FR,E,{i},09:00:00.000,08-11-2021" if i % 5 else "no tick" for i in range(900)]
+    for number in range(3):
+        (tmp_path / f"file{number}.txt").write_text("\n".join(lines[number * 300 : number * 300 + 300]) + "\n")
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size in ("128m", "1000", "97"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            landed = land_tick_lines(spark, str(tmp_path / "*.txt"), str(tmp_path / "ticks")).collect()
+            assert [int(r.price) for r in sorted(landed, key=lambda r: r.seq)] == [i for i in range(900) if i % 5]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+
+
+def test_reports_from_tick_files(spark, tmp_path):
+    # Two ticks share a time: the later line closes the hour and the day.  A repeated line is a further tick.
+    (tmp_path / "a.txt").write_text("ID,SecType,Last,Time,Date\nA.FR,E,9.5,09:00:00.000,08-11-2021\nA.FR,E,9.5,09:00:00.000,08-11-2021\n")
+    (tmp_path / "b.txt").write_text("A.FR,E,12,10:00:00.000,08-11-2021\nA.FR,E,10.5,10:00:00.000,08-11-2021\n")
+    for _ in range(2):
+        rows = reports_from_tick_files(spark, str(tmp_path / "*.txt"), str(tmp_path / "out")).collect()
+        got = {(r.report, r.hour, r.subject, r.measure): r.value for r in rows}
+        assert len(got) == len(rows) == 8 + 4 + 4 + 4
+        assert got["hourly_price_stats", 9, "A.FR", "n_ticks"] == 2
+        assert got["hourly_price_stats", 10, "A.FR", "mean_price"] == 11.25
+        assert got["daily_top_movers", None, "A.FR", "mean_change"] == 1.0
+        assert got["exchange_change_quartiles", None, "FR", "p50"] == 1.0

@@ -21,6 +21,9 @@ from tickstats.plans import reports as rp
 from tickstats.plans import incremental as inc
 from tickstats.plans.batch import report_csv_roundtrip as _roundtrip
 from tickstats.plans.batch import run_all_reports as _run_all
+from tickstats.plans.compaction import compact_ticks, files_per_date
+from tickstats.plans.stored import refresh_dashboards as _refresh_dashboards
+from tickstats.plans.stored import store_feed
 from tickstats.plans.sql import hourly_price_stats_sql as _hourly_sql
 from tickstats.schema import (
     HOURLY_STATS_SCHEMA,
@@ -33,7 +36,7 @@ from tickstats.session import cut_lineage, fresh_output_dir, output_root
 from tickstats.sources.documents import path_exists
 from tickstats.sources.feed import read_feed, read_feed_batches, read_table, table_path
 from tickstats.sources.report_csv import read_report_csv, write_report_csv
-from tickstats.sources.tick_table import read_tick_table, write_tick_table
+from tickstats.sources.tick_table import read_tick_table
 
 HOURLY_SORT = ["trade_date", "hour", "instrument_id"]
 
@@ -79,12 +82,7 @@ def ingest_tick_feed(spark: SparkSession, data_dir: str, out_dir: str | None = N
     ``out_dir``, overwriting them, and returns the landed tick table.
     """
     out_dir = out_dir or job_folder(spark, "ingest", data_dir)
-    staged = fresh_output_dir(spark, "events")
-    ingest.feed_events(feed(spark, data_dir)).write.parquet(staged)
-    tick_rows, rejected = ingest.split_events(spark.read.parquet(staged))
-    write_tick_table(tick_rows, f"{out_dir}/ticks")
-    rejected.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    return read_tick_table(spark, f"{out_dir}/ticks")
+    return store_feed(feed(spark, data_dir), out_dir)
 
 
 def quarantine_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -359,6 +357,11 @@ def run_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run_all(feed(spark, data_dir), job_folder(spark, "reports", data_dir))
 
 
+def refresh_dashboards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From the feed to every panel's table in one run; returns how many rows each holds."""
+    return _refresh_dashboards(feed(spark, data_dir), job_folder(spark, "dashboards", data_dir))
+
+
 def report_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return _roundtrip(_hourly(spark, data_dir), fresh_output_dir(spark, "hourly_csv"))
 
@@ -395,6 +398,15 @@ def incremental_ingest_tick_feed(
     return inc.read_ticks(spark, store)
 
 
+def compact_tick_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the feed in several runs, compact the tick table, and count ticks and files per trade date."""
+    store = inc.TickStore(job_folder(spark, "compact_store", data_dir))
+    batches = read_feed_batches(spark, table_path(data_dir, "feed_batches"))
+    inc.ingest_incrementally(feed(spark, data_dir), batches, store, files_per_group=FILES_PER_GROUP)
+    compact_ticks(spark, store)
+    return files_per_date(spark, store)
+
+
 def refresh_reports_incremental(
     spark: SparkSession, data_dir: str, store_root: str | None = None
 ) -> DataFrame:

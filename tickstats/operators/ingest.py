@@ -59,7 +59,7 @@ def feed_events(feed: DataFrame) -> DataFrame:
 
 
 def typed_ticks(valid_rows: DataFrame) -> DataFrame:
-    """Type rows that passed validation into the tick table's columns."""
+    """Type rows that passed validation into the tick table's columns; columns beside the raw fields stay."""
     typed = valid_rows.select(
         F.col("id").alias("instrument_id"),
         symbol_of("id").alias("symbol"),
@@ -67,7 +67,7 @@ def typed_ticks(valid_rows: DataFrame) -> DataFrame:
         "sec_type",
         price_of("last").alias("price"),
         tick_timestamp().alias("ts"),
-        *[c for c in ("seq", "batch_id", "first_received_at") if c in valid_rows.columns],
+        *[c for c in valid_rows.columns if c not in _RAW_FIELDS],
     )
     return typed.withColumn("trade_date", trade_date_of("ts")).withColumn("hour", hour_of("ts"))
 

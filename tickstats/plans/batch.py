@@ -53,21 +53,23 @@ def default_reports(summaries: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def write_default_reports(summaries: DataFrame, out_dir: str) -> dict[str, DataFrame]:
+    """Writes the four default reports as headed CSV, one folder each under ``out_dir``, and reads them back."""
+    for name, report in default_reports(summaries).items():
+        write_report_csv(report, f"{out_dir}/{name}", sort_by=REPORT_SORT[name])
+    return {name: read_report_csv(summaries.sparkSession, f"{out_dir}/{name}", REPORT_SCHEMAS[name]) for name in DEFAULT_REPORTS}
+
+
 def run_all_reports(feed: DataFrame, out_dir: str) -> DataFrame:
     """Write the four default reports as headed CSV, one folder each under ``out_dir``.
 
     Returns one row per report: report, n_rows (data rows read back from its folder).
     A rerun overwrites the same four folders with the same rows.
     """
-    spark = feed.sparkSession
-    summaries = cut_lineage(summarize_hours(land_ticks(feed)))
-    for name, report in default_reports(summaries).items():
-        write_report_csv(report, f"{out_dir}/{name}", sort_by=REPORT_SORT[name])
+    reports = write_default_reports(cut_lineage(summarize_hours(land_ticks(feed))), out_dir)
     counts = [
-        read_report_csv(spark, f"{out_dir}/{name}", REPORT_SCHEMAS[name])
-        .agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"))
-        .select(F.lit(name).alias("report"), "n_rows")
-        for name in DEFAULT_REPORTS
+        report.agg(F.count(F.lit(1)).cast("bigint").alias("n_rows")).select(F.lit(name).alias("report"), "n_rows")
+        for name, report in reports.items()
     ]
     return reduce(DataFrame.unionByName, counts)
 

@@ -1,0 +1,55 @@
+"""Merging the small files that file-by-file landing leaves in a tick store.
+
+A trade date's files are replaced by few large ones in three steps: copy the dates'
+ticks aside, note that the copy is complete, and overwrite the dates from it.  While
+the note stands, readers take those dates from the copy, so a stop at any point loses
+and repeats nothing, and the next landing or compaction finishes the work.  One writer
+works on a store at a time.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tickstats.plans.incremental import LANDED_TICKS_SQL, TickStore, finish_compaction, note_compaction, pending_compaction
+from tickstats.schema import TICK_SCHEMA
+from tickstats.sources.documents import path_exists
+
+TICKS_PER_FILE = 1_000_000
+
+
+def files_per_date(spark: SparkSession, store: TickStore) -> DataFrame:
+    """trade_date, n_ticks and n_files, the number of data files that hold them."""
+    if not path_exists(spark, store.ticks):
+        return spark.createDataFrame([], "trade_date date, n_ticks bigint, n_files bigint")
+    ticks = spark.read.schema(TICK_SCHEMA).parquet(store.ticks)
+    per_file = ticks.groupBy("trade_date", F.col("_metadata.file_path").alias("file")).agg(F.count("*").alias("n"))
+    return per_file.groupBy("trade_date").agg(F.sum("n").alias("n_ticks"), F.count("*").alias("n_files"))
+
+
+def compact_ticks(spark: SparkSession, store: TickStore, ticks_per_file: int = TICKS_PER_FILE) -> int:
+    """Leaves each trade date at most one file per started ``ticks_per_file`` ticks; returns how many dates it rewrote."""
+    finish_compaction(spark, store)
+    wanted = F.ceil(F.col("n_ticks") / ticks_per_file)
+    crowded = files_per_date(spark, store).filter(F.col("n_files") > wanted).select("trade_date", wanted.alias("files")).collect()
+    if not crowded:
+        return 0
+    run, dates = uuid.uuid4().hex, [r.trade_date for r in crowded]
+    files = F.create_map(*[F.lit(v) for r in crowded for v in (r.trade_date, r.files)])[F.col("trade_date")]
+    ticks = spark.read.schema(TICK_SCHEMA).parquet(store.ticks).filter(F.col("trade_date").isin(dates))
+    ticks.withColumn("part", F.pmod(F.xxhash64("seq"), files)).write.parquet(store.copy(run))
+    note_compaction(spark, store, run, dates)
+    finish_compaction(spark, store)
+    return len(dates)
+
+
+__all__ = ["compact_ticks", "files_per_date", "pending_compaction"]
+
+# DuckDB SQL over views ``tick_feed`` and ``feed_batches`` that states what a compacted store holds.
+COMPACT_TICK_TABLE_SQL = f"""
+SELECT trade_date, count(*) AS n_ticks, CAST(ceil(count(*) / {TICKS_PER_FILE}.0) AS BIGINT) AS n_files
+FROM ({LANDED_TICKS_SQL}) GROUP BY trade_date
+"""
