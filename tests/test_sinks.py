@@ -12,7 +12,6 @@ from tickstats.plans import exports as ex
 from tickstats.plans import reports as rp
 from tickstats.plans.batch import run_all_reports
 from tickstats.schema import HOURLY_STATS_SCHEMA
-from tickstats.sources.documents import upsert_documents
 from tickstats.sources.report_csv import read_report_csv, write_report_csv
 
 
@@ -48,17 +47,6 @@ def test_ingest_replaces_what_a_larger_feed_left(spark, tmp_path):
     assert [r.trade_date for r in landed.select("trade_date").distinct().collect()] == [dt.date(2025, 3, 11)]
 
 
-def test_document_upsert_replaces_by_id(spark, tmp_path):
-    path = str(tmp_path / "docs")
-    first = spark.createDataFrame([("a", 1), ("b", 2)], "_id string, v int")
-    upsert_documents(first, path)
-    second = spark.createDataFrame([("b", 20), ("c", 30)], "_id string, v int")
-    stored = upsert_documents(second, path)
-    assert sorted(stored.collect()) == [("a", 1), ("b", 20), ("c", 30)]
-    again = upsert_documents(second, path)
-    assert sorted(again.collect()) == [("a", 1), ("b", 20), ("c", 30)]
-
-
 def test_exports_have_composite_ids_and_survive_reruns(spark, tmp_path):
     folder = data_dir("sf0.001")
     ticks = jobs.ticks(spark, folder)

@@ -21,7 +21,6 @@ from tickstats.plans import reports as rp
 from tickstats.plans import incremental as inc
 from tickstats.plans.batch import report_csv_roundtrip as _roundtrip
 from tickstats.plans.batch import run_all_reports as _run_all
-from tickstats.plans.compaction import compact_ticks, files_per_date
 from tickstats.plans.stored import refresh_dashboards as _refresh_dashboards
 from tickstats.plans.stored import store_feed
 from tickstats.plans.sql import hourly_price_stats_sql as _hourly_sql
@@ -33,7 +32,7 @@ from tickstats.schema import (
     SAMPLE_MOVERS_SCHEMA,
 )
 from tickstats.session import cut_lineage, fresh_output_dir, output_root
-from tickstats.sources.documents import path_exists
+from tickstats.sources.dated_table import path_exists
 from tickstats.sources.feed import read_feed, read_feed_batches, read_table, table_path
 from tickstats.sources.report_csv import read_report_csv, write_report_csv
 from tickstats.sources.tick_table import read_tick_table
@@ -403,8 +402,8 @@ def compact_tick_table(spark: SparkSession, data_dir: str) -> DataFrame:
     store = inc.TickStore(job_folder(spark, "compact_store", data_dir))
     batches = read_feed_batches(spark, table_path(data_dir, "feed_batches"))
     inc.ingest_incrementally(feed(spark, data_dir), batches, store, files_per_group=FILES_PER_GROUP)
-    compact_ticks(spark, store)
-    return files_per_date(spark, store)
+    inc.tick_table(store).compact(spark)
+    return inc.tick_table(store).files_per_date(spark).withColumnRenamed("n_rows", "n_ticks")
 
 
 def refresh_reports_incremental(

@@ -134,17 +134,25 @@ def reconcile_batches(feed: DataFrame, batches: DataFrame) -> DataFrame:
     holding a large share of the feed is summed map-side before any shuffle.
     Columns: batch_id, file_name, declared_lines, n_rows, n_events, n_valid, complete.
     """
-    per_event = (
+    return reconciliation_report(file_counts(event_counts(feed)), batches)
+
+
+def event_counts(feed: DataFrame) -> DataFrame:
+    """batch_id, seq, n_rows and whether a row is valid (1 or 0), per event and file."""
+    return (
         row_is_valid(feed)
         .groupBy("batch_id", "seq")
         .agg(F.count(F.lit(1)).alias("n_rows"), F.max(F.col("valid").cast("int")).alias("valid"))
     )
-    per_file = per_event.groupBy("batch_id").agg(
+
+
+def file_counts(per_event: DataFrame) -> DataFrame:
+    """Rows, events and valid events per file."""
+    return per_event.groupBy("batch_id").agg(
         F.sum("n_rows").alias("n_rows"),
         F.count(F.lit(1)).alias("n_events"),
         F.sum("valid").alias("n_valid"),
     )
-    return reconciliation_report(per_file, batches)
 
 
 def reconciliation_report(per_file: DataFrame, batches: DataFrame) -> DataFrame:

@@ -1,13 +1,14 @@
 """Sources and sinks: the landed feed, tick text files, CSV reports, JSON documents."""
 
-from tickstats.sources.documents import read_documents, upsert_documents
+from tickstats.sources.dated_table import DatedTable
+from tickstats.sources.documents import upsert_documents
 from tickstats.sources.feed import read_feed, read_feed_batches, read_table, table_path
 from tickstats.sources.report_csv import read_report_csv, write_report_csv
 from tickstats.sources.tick_lines import parse_tick_lines, read_tick_lines
 
 __all__ = [
+    "DatedTable",
     "parse_tick_lines",
-    "read_documents",
     "read_feed",
     "read_feed_batches",
     "read_report_csv",
