@@ -74,3 +74,17 @@ def test_reruns_take_the_same_documents(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert mixture_report(docs).count() == 0 == mix_sources(docs).count()
+
+
+def test_the_mix_is_the_same_for_every_partitioning(spark):
+    # Made-up texts of 300 different lengths in two sources.
+    rows = [(i, "word " * (1 + i * 7 % 300), "ab"[i % 3 == 0]) for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    before, results = spark.conf.get("spark.sql.shuffle.partitions"), []
+    try:
+        for shuffles, parts in ((2, 1), (7, 5), (13, 30)):
+            spark.conf.set("spark.sql.shuffle.partitions", shuffles)
+            results.append(sorted(map(tuple, mixture_report(docs.repartition(parts)).collect())))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1] == results[2]

@@ -120,6 +120,8 @@ def mixing_plan(sized: DataFrame, weights: Sequence[float], share: float, repeat
     targets = share_budget({names[k]: words for k, words in totals.items()}, weights, share, repeats)
 
     def choose(key: tuple[Any, ...], lengths: pa.Table) -> pa.Table:
+        # Lengths arrive in any order, and the fill depends on it.
+        lengths = lengths.sort_by("size")
         source, n = key[0].as_py(), len(lengths)
         total, target = totals[source], targets[names[source]]
         copies = int(target // total) if total else 0
