@@ -14,6 +14,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from tickstats.operators import audit, changes, daily, hourly, indices, ingest, quotes, revisions, volume
+from tickstats.operators.filters import filter_id_suffix
 from tickstats.operators.ranking import BOTTOM, TOP, nest_ranked
 from tickstats.plans import dashboards as db
 from tickstats.plans import exports as ex
@@ -35,6 +36,7 @@ from tickstats.session import cut_lineage, fresh_output_dir, output_root
 from tickstats.sources.dated_table import path_exists
 from tickstats.sources.feed import read_feed, read_feed_batches, read_table, table_path
 from tickstats.sources.report_csv import read_report_csv, write_report_csv
+from tickstats.sources.tick_lines import read_written_lines, write_tick_lines
 from tickstats.sources.tick_table import read_tick_table
 
 HOURLY_SORT = ["trade_date", "hour", "instrument_id"]
@@ -259,6 +261,11 @@ def daily_movers_nested(spark: SparkSession, data_dir: str) -> DataFrame:
     return top.join(bottom, "trade_date", "full_outer").select("trade_date", "top", "bottom")
 
 
+def recurring_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which instruments keep returning to the daily lists of best and worst movers."""
+    return db.recurring_movers(daily_movers_nested(spark, data_dir))
+
+
 def daily_price_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.daily_open_to_close_changes(ticks(spark, data_dir))
 
@@ -356,6 +363,13 @@ def run_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run_all(feed(spark, data_dir), job_folder(spark, "reports", data_dir))
 
 
+def export_market_tick_files(spark: SparkSession, data_dir: str, suffix: str = ".FR") -> DataFrame:
+    """Write the ticks of ids that end in ``suffix`` as text lines, overwriting, and read them back."""
+    path = job_folder(spark, "market_tick_files", data_dir)
+    write_tick_lines(filter_id_suffix(ticks(spark, data_dir), suffix), path)
+    return read_written_lines(spark, path)
+
+
 def refresh_dashboards(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the feed to every panel's table in one run; returns how many rows each holds."""
     return _refresh_dashboards(feed(spark, data_dir), job_folder(spark, "dashboards", data_dir))

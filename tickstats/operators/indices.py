@@ -32,10 +32,12 @@ def equity_index_correlation(moves: DataFrame, instruments: DataFrame) -> DataFr
     of_index = moves.withColumnsRenamed({"instrument_id": "index_id", "change": "index_change"})
     of_index = of_index.join(members.select("index_id").distinct(), "index_id", "left_semi")
     matched = moves.join(members, "instrument_id").join(of_index, ["index_id", "trade_date", "hour"])
+    both = F.covar_pop("change", "index_change")
     pairs = matched.groupBy("instrument_id", "index_id").agg(
         F.count("*").alias("n_hours"),
-        F.corr("change", "index_change").alias("correlation"),
-        F.regr_slope("change", "index_change").alias("slope"),
+        # Built-in correlation fails on a side that never varies.
+        F.try_divide(both, F.stddev_pop("change") * F.stddev_pop("index_change")).alias("correlation"),
+        F.try_divide(both, F.var_pop("index_change")).alias("slope"),
         F.least(F.max("change") - F.min("change"), F.max("index_change") - F.min("index_change")).alias("spread"),
     )
     return pairs.filter("n_hours >= 2").select(
