@@ -13,7 +13,22 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickstats.operators import audit, changes, daily, hourly, indices, ingest, quotes, revisions, volume
+from tickstats.operators import (
+    audit,
+    changes,
+    crossovers,
+    daily,
+    formats,
+    hourly,
+    indices,
+    ingest,
+    order_flow,
+    outliers,
+    quotes,
+    repairs,
+    revisions,
+    volume,
+)
 from tickstats.operators.filters import filter_id_suffix
 from tickstats.operators.ranking import BOTTOM, TOP, nest_ranked
 from tickstats.plans import dashboards as db
@@ -32,12 +47,12 @@ from tickstats.schema import (
     QUARTILES_SCHEMA,
     SAMPLE_MOVERS_SCHEMA,
 )
-from tickstats.session import cut_lineage, fresh_output_dir, output_root
+from tickstats.session import cut_lineage, fresh_output_dir, output_root, stored
 from tickstats.sources.dated_table import path_exists
 from tickstats.sources.feed import read_feed, read_feed_batches, read_table, table_path
 from tickstats.sources.report_csv import read_report_csv, write_report_csv
 from tickstats.sources.tick_lines import read_written_lines, write_tick_lines
-from tickstats.sources.tick_table import read_tick_table
+from tickstats.sources.tick_table import read_tick_table, write_tick_table
 
 HOURLY_SORT = ["trade_date", "hour", "instrument_id"]
 
@@ -108,6 +123,27 @@ def ticks_with_standing_quote(spark: SparkSession, data_dir: str) -> DataFrame:
     return quotes.ticks_with_standing_quote(ticks(spark, data_dir), feed(spark, data_dir))
 
 
+def feed_field_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every format in which a text field of the feed arrives, to find malformed values early."""
+    return formats.feed_field_formats(feed(spark, data_dir))
+
+
+def repair_feed_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ticks recovered from faulty feed rows, also written as a tick table to ``out_dir``."""
+    instruments = read_table(spark, table_path(data_dir, "instruments"))
+    repaired = stored(repairs.repair_feed_rows(feed(spark, data_dir), instruments), "repairs")
+    write_tick_table(repaired, out_dir or job_folder(spark, "repaired-ticks", data_dir))
+    return repaired.select("seq", "instrument_id", "sec_type", "price", "ts", "repairs")
+
+
+def outlier_ticks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ticks priced far from those around them; the others are written as a tick table to ``out_dir``."""
+    landed = ticks(spark, data_dir)
+    found = stored(outliers.outlier_ticks(landed), "outliers")
+    write_tick_table(landed.join(found, "seq", "left_anti"), out_dir or job_folder(spark, "ticks-without-outliers", data_dir))
+    return found
+
+
 def feed_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     batches = read_feed_batches(spark, table_path(data_dir, "feed_batches"))
     return ingest.feed_latency(ingest.feed_events(feed(spark, data_dir)), batches)
@@ -200,6 +236,16 @@ def hourly_volume_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return volume.hourly_volume_bars(ticks(spark, data_dir), volume.event_sizes(feed(spark, data_dir)))
 
 
+def hourly_order_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traded volume that buyers and sellers started, per instrument and hour."""
+    return order_flow.hourly_order_flow(ticks_with_standing_quote(spark, data_dir), volume.event_sizes(feed(spark, data_dir)))
+
+
+def moving_average_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buy and sell signals where an instrument's short moving average crosses its long one."""
+    return crossovers.moving_average_crossovers(ticks(spark, data_dir))
+
+
 def equity_index_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely each equity's hourly moves follow those of its indices."""
     instruments = read_table(spark, table_path(data_dir, "instruments"))
