@@ -4,6 +4,7 @@ import os
 import re
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from tickstats.llm import language_id, quality_model, quality_rules, queries, sharding
@@ -97,3 +98,39 @@ def test_one_text_that_holds_most_rows_is_spread(spark):
     docs = spark.createDataFrame([(i, "same text", "en", "s", "", "") for i in range(1_000)], SCHEMA)
     counts = [r["count"] for r in sharding.shard_documents(docs, shards=8).groupBy("shard").count().collect()]
     assert len(counts) == 8 and max(counts) - min(counts) <= 10
+
+
+def test_long_words_are_cut_between_characters():
+    word = "a" + "漢字" * 40 + "é😀" * 30
+    parts = list(language_id.pieces(word.encode()))
+    assert "".join(part.decode() for part in parts) == word and max(map(len, parts)) <= language_id.SEGMENT_BYTES
+
+
+def test_network_gradients_match_numerical_ones():
+    network = language_id.BidirectionalGru(["de", "en", "fr"])
+    network.parameters = {k: v.astype(float) for k, v in network.parameters.items()}
+    codes, mask = language_id.padded([b"the", b"stra", b"o"])
+    targets = np.array([1, 0, 2])
+
+    def loss():
+        odds, _ = network.label(codes, mask)
+        return -(np.log(odds[:, np.arange(3), targets]) * mask[..., 0]).sum() / mask.sum()
+
+    found = network.gradients(codes, mask, targets)
+    for name, at in [("in0", (ord("t"), 5)), ("in1", (ord("a"), 40)), ("state0", (3, 30)), ("state1", (2, 60)), ("out", (30, 1)), ("bias", (0, 2))]:
+        weights, step = network.parameters[name], 1e-3
+        weights[at] += step
+        up = loss()
+        weights[at] -= 2 * step
+        slope = (up - loss()) / (2 * step)
+        weights[at] += step
+        assert found[name][at] == pytest.approx(slope, rel=2e-2, abs=2e-5)
+
+
+def test_labels_outside_the_calibration_fold_still_calibrate(spark):
+    good, bad = "the cat sat on the mat and looked at a bird " * 9, "## $$ %% 12 || " * 30
+    docs = spark.createDataFrame([(i, good if i % 2 else bad) for i in range(400)], "doc_id bigint, text string")
+    folds = docs.withColumn("fold", quality_model.fold(docs.doc_id))
+    labels = folds.filter(f"fold NOT IN ({quality_model.CALIBRATION_FOLD}, {quality_model.HELD_OUT_FOLD})").selectExpr("doc_id", "doc_id % 2 AS quality")
+    assert {r.doc_id for r in quality_model.keep_good(docs, labels).collect()} == set(range(1, 400, 2))
+    assert quality_model.keep_good(docs, labels.limit(0)).count() == 400

@@ -18,10 +18,10 @@ import base64
 import os
 import re
 from array import array
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import pairwise
+from itertools import groupby, pairwise
 from string import punctuation
 
 import numpy as np
@@ -211,6 +211,11 @@ def share_vocabulary(spark: SparkSession, path: str):
     return spark.sparkContext.broadcast((tokens, PerfectHash(tokens)))
 
 
+def each_run_once(values: Iterable, code: Callable) -> list:
+    """``code`` of each value, computed once for neighbours that are equal, as the copies in a mixed corpus are."""
+    return [made for value, run in groupby(values) for made in [code(value)] for _ in run]
+
+
 def encode_text(df: DataFrame, vocabulary, text_col: str = "text", out_col: str = "token_ids") -> DataFrame:
     """Adds ``out_col``, the token ids (array<int>) of each whole text.
 
@@ -221,7 +226,7 @@ def encode_text(df: DataFrame, vocabulary, text_col: str = "text", out_col: str
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         coder = built_once(vocabulary, _coder)
-        packed = [coder.encode(text.as_py() or "") for text in texts]
+        packed = each_run_once((text.as_py() or "" for text in texts), coder.encode)
         ends = np.cumsum([0, *map(len, packed)]) // 4
         return pa.ListArray.from_arrays(
             pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), "<i4"))
@@ -236,9 +241,10 @@ def decode_ids(df: DataFrame, vocabulary, ids_col: str = "token_ids", out_col: s
     @F.arrow_udf("binary")
     def decode(rows: pa.Array) -> pa.Array:
         coder = built_once(vocabulary, _coder)
-        ids = rows.flatten().to_numpy()
+        ids = rows.flatten().to_numpy().astype("<i4", copy=False)
         ends = np.cumsum([0, *rows.value_lengths().fill_null(0).to_pylist()])
-        return pa.array([coder.decode(ids[a:b].tolist()) for a, b in pairwise(ends)], pa.binary())
+        packed = (ids[a:b].tobytes() for a, b in pairwise(ends))
+        return pa.array(each_run_once(packed, lambda part: coder.decode(np.frombuffer(part, "<i4").tolist())), pa.binary())
 
     return df.withColumn(out_col, decode(F.col(ids_col)))
 

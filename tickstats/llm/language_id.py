@@ -6,13 +6,14 @@ its positions.  Letters are folded to lower case, and what is not a letter
 separates words.  Since the state starts anew at each word, a Python worker
 labels a word once and reuses the result wherever the word recurs.
 
-Training runs in numpy, by backpropagation through time, on words of a bounded
-sample of labelled documents (``DOCS_PER_LANGUAGE``).
+Training runs in numpy, by backpropagation through time, on all words of a sample of
+labelled documents, about ``DOCS_PER_LANGUAGE`` for each language.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections import Counter
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +24,9 @@ from tickstats.llm.quality_model import HELD_OUT_FOLD, fold
 from tickstats.llm.workers import built_once
 
 HIDDEN = 24
+#: Longer words, as in scripts without spaces, are read in pieces of whole characters.
 SEGMENT_BYTES = 24
 DOCS_PER_LANGUAGE = 400
-#: Characters read from each document of the training sample.
-TRAINING_CHARS = 8_000
 STEPS, BATCH, LEARNING_RATE, SEED = 400, 256, 0.01, 3
 WORDS_KEPT = 600_000
 UNDETERMINED = "und"
@@ -40,7 +40,18 @@ def segments(text: bytes) -> list[bytes]:
     words = text.translate(FOLDED).split()
     if max(map(len, words), default=0) <= SEGMENT_BYTES:
         return words
-    return [w[i : i + SEGMENT_BYTES] for w in words for i in range(0, len(w), SEGMENT_BYTES)]
+    return [piece for word in words for piece in pieces(word)]
+
+
+def pieces(word: bytes) -> Iterator[bytes]:
+    """The word in pieces of at most SEGMENT_BYTES that never end inside a character."""
+    start = 0
+    while start < len(word):
+        stop = start + SEGMENT_BYTES
+        while stop < len(word) and word[stop] & 0xC0 == 0x80:
+            stop -= 1
+        yield word[start:stop]
+        start = stop
 
 
 def padded(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -119,13 +130,17 @@ class BidirectionalGru:
                 carried = carried - moved * (1 - update) + to_kept @ recur.T
         return found
 
-    def train(self, words: list[bytes], targets: np.ndarray) -> None:
-        """Adam steps over random batches of words."""
+    def train(self, words: list[bytes], targets: np.ndarray, counts: np.ndarray) -> None:
+        """Adam steps over random batches of words.
+
+        Every language is drawn equally often, and its words as often as they occur.
+        """
         rng = np.random.default_rng(SEED)
+        odds = np.cumsum(counts / np.bincount(targets, counts)[targets])
         mean = {k: np.zeros_like(v) for k, v in self.parameters.items()}
         square = {k: np.zeros_like(v) for k, v in self.parameters.items()}
         for step in range(1, STEPS + 1):
-            picked = rng.integers(0, len(words), BATCH)
+            picked = np.searchsorted(odds, rng.random(BATCH) * odds[-1], "right")
             for k, g in self.gradients(*padded([words[i] for i in picked]), targets[picked]).items():
                 mean[k] += 0.1 * (g - mean[k])
                 square[k] += 0.01 * (g * g - square[k])
@@ -167,26 +182,33 @@ class WordLabels(dict):
         self.rows = np.vstack([self.rows, rows])
 
 
+def word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each language's texts hold each word."""
+    for batch in batches:
+        counts: Counter = Counter()
+        for lang, text in zip(batch["lang"].to_pylist(), batch["text"], strict=True):
+            counts.update((lang, word) for word in segments(text.as_py()))
+        langs, words = zip(*counts, strict=True) if counts else ((), ())
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(langs, pa.string()), pa.array(words, pa.binary()), pa.array(counts.values(), pa.int64())], ["lang", "word", "n"]
+        )
+
+
 def train_network(docs: DataFrame) -> BidirectionalGru | None:
     """A network trained on a sample of ``docs`` (text, lang); None without any labelled word."""
     labelled = docs.filter("lang IS NOT NULL AND text IS NOT NULL")
-    counts = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
-    shares = {lang: min(1.0, DOCS_PER_LANGUAGE / n) for lang, n in counts.items()}
-    sample = labelled.sampleBy("lang", shares, SEED).select("lang", F.substring("text", 1, TRAINING_CHARS).alias("text"))
-    languages, words, targets = sorted(counts), [], []
-    for row in sample.toLocalIterator():
-        found = segments(row.text.encode())
-        words += found
-        targets += [languages.index(row.lang)] * len(found)
-    if not words:
+    documents = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    shares = {lang: min(1.0, DOCS_PER_LANGUAGE / n) for lang, n in documents.items()}
+    sample = labelled.sampleBy("lang", shares, SEED).select("lang", F.col("text").cast("binary").alias("text"))
+    counted = sample.mapInArrow(word_counts, "lang string, word binary, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
+    rows = sorted((r.lang, bytes(r.word), r.n) for r in counted.toLocalIterator())
+    if not rows:
         return None
-    targets = np.array(targets)
-    # Each language gets the same number of words, drawn by how often they occur.
-    rng = np.random.default_rng(SEED)
-    present = np.unique(targets)
-    even = np.concatenate([rng.choice(np.flatnonzero(targets == t), 20_000) for t in present])
+    langs, words, counts = zip(*rows, strict=True)
+    languages = sorted(documents)
+    number = {lang: i for i, lang in enumerate(languages)}
     network = BidirectionalGru(languages)
-    network.train([words[i] for i in even], targets[even])
+    network.train(list(words), np.array([number[lang] for lang in langs]), np.array(counts, float))
     return network
 
 

@@ -147,8 +147,9 @@ class QualityModel:
 def fit(labelled: DataFrame) -> QualityModel:
     """Fit on all rows of ``labelled``: statistics, label (0 or 1) and fold.
 
-    The calibration fold is left out of the ridge fit.  Without a single
-    labelled row every score is 0.5.
+    The calibration fold is left out of the ridge fit; where it has no labels, the
+    scores are calibrated on the rows of the fit.  Without a single labelled row every
+    score is 0.5.
     """
     learn = labelled.filter(F.col("fold") != CALIBRATION_FOLD)
     width = N_FEATURES + 1
@@ -170,9 +171,10 @@ def fit(labelled: DataFrame) -> QualityModel:
         at = model.bins(statistics)
         return np.r_[np.bincount(at, minlength=SCORE_BINS), np.bincount(at, labels, SCORE_BINS)]
 
-    counts, positives = partition_sums(
-        labelled.filter(F.col("fold") == CALIBRATION_FOLD), binned, 2 * SCORE_BINS
-    ).reshape(2, SCORE_BINS)
+    binned_labels = partition_sums(labelled.filter(F.col("fold") == CALIBRATION_FOLD), binned, 2 * SCORE_BINS)
+    if not binned_labels.any():
+        binned_labels = partition_sums(learn, binned, 2 * SCORE_BINS)
+    counts, positives = binned_labels.reshape(2, SCORE_BINS)
     seen = np.flatnonzero(counts)
     model.knots = seen if len(seen) else np.array([0])
     model.rates = isotonic(counts[seen], positives[seen]) if len(seen) else np.array([0.5])
@@ -212,9 +214,14 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs``, all columns, that score at least ``GOOD_SCORE``."""
-    measured = with_statistics(docs.select("doc_id", "text"))
-    model = fit(labelled_statistics(measured, labels))
+    """The rows of ``docs``, all columns, that score at least ``GOOD_SCORE``.
+
+    Without any label to learn from, nothing tells good from bad and every row stays.
+    """
+    labelled = labelled_statistics(with_statistics(docs.select("doc_id", "text")), labels)
+    if labelled.isEmpty():
+        return docs
+    model = fit(labelled)
 
     @F.arrow_udf("boolean")
     def good(texts: pa.Array) -> pa.Array:
