@@ -8,7 +8,7 @@ A text is split by the vocabulary's pattern and every piece becomes token ids:
    linked list of bytes, so a piece of n bytes costs O(n log n) however long it is.
 
 Words recur, so each Python worker remembers the packed ids of the words of letters it
-has seen first (at most ``WORDS_KEPT``).  Splitting at single spaces is exact because the
+has seen first (``WORDS_KEPT`` unless told otherwise).  Splitting at single spaces is exact because the
 pattern never matches across the border between a word and a following space.
 """
 
@@ -116,9 +116,9 @@ class _Words(dict):
     together from its pieces, so that its letters are merged once, whatever follows them.
     """
 
-    def __init__(self, coder: BytePairCoder):
+    def __init__(self, coder: BytePairCoder, kept: int):
         super().__init__()
-        self.coder = coder
+        self.coder, self.kept = coder, kept
         self.other = lru_cache(PIECES_KEPT)(coder.pack_piece)
 
     def __missing__(self, word: str) -> bytes:
@@ -126,7 +126,7 @@ class _Words(dict):
             return self.coder.pack(" " + word)
         if word.isalpha():
             packed = self.coder.pack_piece(" " + word)
-            if len(self) < WORDS_KEPT:
+            if len(self) < self.kept:
                 self[word] = packed
             return packed
         letters = word.rstrip(punctuation)
@@ -140,12 +140,12 @@ class _Words(dict):
 class BytePairCoder:
     """Encodes text to packed little-endian int32 ids and decodes ids to bytes."""
 
-    def __init__(self, tokens: list[bytes], whole: PerfectHash | None = None):
+    def __init__(self, tokens: list[bytes], whole: PerfectHash | None = None, words_kept: int = WORDS_KEPT):
         self.tokens = tokens
         self.whole = whole or PerfectHash(tokens)
         self.ranks = {token: rank for rank, token in enumerate(tokens)}
         self.pattern = regex.compile(SPLIT_PATTERN)
-        self.words = _Words(self)
+        self.words = _Words(self, words_kept)
 
     def encode(self, text: str) -> bytes:
         if SPACE_IN_RUN.search(text):
@@ -201,14 +201,17 @@ class BytePairCoder:
         return ids
 
 
-def _coder(vocabulary: tuple[list[bytes], PerfectHash]) -> BytePairCoder:
+def _coder(vocabulary: tuple[list[bytes], PerfectHash, int]) -> BytePairCoder:
     return BytePairCoder(*vocabulary)
 
 
-def share_vocabulary(spark: SparkSession, path: str):
-    """Broadcast the vocabulary and its perfect hash: a few MB, as large as the file."""
+def share_vocabulary(spark: SparkSession, path: str, words_kept: int = WORDS_KEPT):
+    """Broadcast the vocabulary and its perfect hash: a few MB, as large as the file.
+
+    ``words_kept`` bounds the words that each Python worker remembers, at about 200 bytes a word.
+    """
     tokens = read_ranks(path)
-    return spark.sparkContext.broadcast((tokens, PerfectHash(tokens)))
+    return spark.sparkContext.broadcast((tokens, PerfectHash(tokens), words_kept))
 
 
 def each_run_once(values: Iterable, code: Callable) -> list:

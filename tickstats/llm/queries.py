@@ -27,6 +27,8 @@ SHINGLE_WORDS, MAX_BITS = 3, 2
 #: Least similarity of the word sets that MinHash links.
 SET_SIMILARITY = 0.85
 SHARDS = 24
+#: Words that each worker remembers while it tokenises the whole corpus.
+WORDS_KEPT = 1_000_000
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +37,7 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_pair_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded text, per document."""
-    return bpe.token_digests(documents(spark, data_dir), bpe.share_vocabulary(spark, bpe.ranks_path()))
+    return bpe.token_digests(documents(spark, data_dir), bpe.share_vocabulary(spark, bpe.ranks_path(), WORDS_KEPT))
 
 
 def token_shard_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
