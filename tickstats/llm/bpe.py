@@ -7,9 +7,11 @@ A text is split by the vocabulary's pattern and every piece becomes token ids:
 2. Other pieces are merged pair by pair, lowest rank first, with a heap over a
    linked list of bytes, so a piece of n bytes costs O(n log n) however long it is.
 
-Words recur, so each Python worker remembers the packed ids of the words of letters it
-has seen first (``WORDS_KEPT`` unless told otherwise).  Splitting at single spaces is exact because the
-pattern never matches across the border between a word and a following space.
+Words recur, so Arrow numbers the distinct words of some thousand texts and gathers the
+texts' ids by these numbers; Python looks at each distinct word once.  Each worker also
+remembers the packed ids of the words of letters it has seen first (``WORDS_KEPT`` unless
+told otherwise).  Splitting at single spaces is exact because the pattern never matches
+across the border between a word and a following space.
 """
 
 from __future__ import annotations
@@ -18,14 +20,14 @@ import base64
 import os
 import re
 from array import array
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import groupby, pairwise
 from string import punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -37,12 +39,43 @@ from tickstats.llm.workers import built_once
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: Words and other pieces that a worker remembers, and the characters of the longest of them.
-WORDS_KEPT, PIECES_KEPT, LONGEST_KEPT = 340_000, 20_000, 100
+WORDS_KEPT, PIECES_KEPT, LONGEST_KEPT = 340_000, 100_000, 100
+#: Texts whose distinct words are looked up together.
+TEXTS_AT_ONCE = 4_000
 
 #: A space between white space: cutting there would split a run of white space.
 SPACE_IN_RUN = re.compile(r" (?<=\s )(?=\s|\Z)")
 
 
+def joined(values: pa.LargeBinaryArray, ends: np.ndarray) -> pa.LargeBinaryArray:
+    """The values between successive ``ends``, as one value each."""
+    if not len(values):
+        return pa.array([b""] * (len(ends) - 1), pa.large_binary())
+    _, offsets, data = values.buffers()
+    places = np.frombuffer(offsets, np.int64)[ends]
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(places) - 1, [None, pa.py_buffer(places), data])
+
+
+def pack_by_word(
+    texts: list[str], whole: Callable[[list[str]], list[bytes]], words: Callable[[list[str]], list[bytes]]
+) -> pa.LargeBinaryArray:
+    """Packed ids of each text, put together from those of its distinct words.
+
+    ``words`` codes words as they are after a space.  ``whole`` codes the first
+    word of each text, and all of a text that has spaces in runs of white space.
+    """
+    in_runs = [SPACE_IN_RUN.search(text) is not None for text in texts]
+    parts = pc.split_pattern(pa.array(["" if run else t for t, run in zip(texts, in_runs, strict=True)], pa.large_string()), " ")
+    ends = parts.offsets.to_numpy()
+    firsts = parts.values.take(parts.offsets[:-1]).to_pylist()
+    numbered = parts.values.dictionary_encode()
+    packed = words(numbered.dictionary.to_pylist())
+    numbers = numbered.indices.to_numpy().copy()
+    numbers[ends[:-1]] = np.arange(len(packed), len(packed) + len(texts))
+    packed += whole([t if run else first for t, run, first in zip(texts, in_runs, firsts, strict=True)])
+    return joined(pa.array(packed, pa.large_binary()).take(pa.array(numbers)), ends)
+
+
 def ranks_path(tokenizer_dir: str | None = None) -> str:
     """The rank file in ``tokenizer_dir``, by default the folder TOKENIZER_DIR names."""
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE)
@@ -141,20 +174,22 @@ class BytePairCoder:
     """Encodes text to packed little-endian int32 ids and decodes ids to bytes."""
 
     def __init__(self, tokens: list[bytes], whole: PerfectHash | None = None, words_kept: int = WORDS_KEPT):
-        self.tokens = tokens
+        self.tokens = pa.array(tokens, pa.large_binary())
         self.whole = whole or PerfectHash(tokens)
         self.ranks = {token: rank for rank, token in enumerate(tokens)}
         self.pattern = regex.compile(SPLIT_PATTERN)
         self.words = _Words(self, words_kept)
 
-    def encode(self, text: str) -> bytes:
-        if SPACE_IN_RUN.search(text):
-            return self.pack(text)
-        first, *rest = text.split(" ")
-        return self.pack(first) + b"".join(map(self.words.__getitem__, rest))
+    def encode(self, texts: list[str]) -> pa.ListArray:
+        packed = pack_by_word(texts, lambda parts: list(map(self.pack, parts)), lambda words: [self.words[w] for w in words])
+        _, offsets, data = packed.buffers()
+        ends = np.frombuffer(offsets, np.int64) // 4
+        ids = np.frombuffer(data or b"", "<i4")[: ends[-1]]
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))
 
-    def decode(self, ids: Iterable[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+    def decode(self, ids: pa.Array, ends: np.ndarray) -> pa.Array:
+        """The bytes of the ids between successive ``ends``."""
+        return joined(self.tokens.take(ids), ends)
 
     def pack(self, text: str) -> bytes:
         return b"".join(map(self.pack_piece, self.pattern.findall(text)))
@@ -214,11 +249,6 @@ def share_vocabulary(spark: SparkSession, path: str, words_kept: int = WORDS_KEP
     return spark.sparkContext.broadcast((tokens, PerfectHash(tokens), words_kept))
 
 
-def each_run_once(values: Iterable, code: Callable) -> list:
-    """``code`` of each value, computed once for neighbours that are equal, as the copies in a mixed corpus are."""
-    return [made for value, run in groupby(values) for made in [code(value)] for _ in run]
-
-
 def encode_text(df: DataFrame, vocabulary, text_col: str = "text", out_col: str = "token_ids") -> DataFrame:
     """Adds ``out_col``, the token ids (array<int>) of each whole text.
 
@@ -229,11 +259,9 @@ def encode_text(df: DataFrame, vocabulary, text_col: str = "text", out_col: str
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         coder = built_once(vocabulary, _coder)
-        packed = each_run_once((text.as_py() or "" for text in texts), coder.encode)
-        ends = np.cumsum([0, *map(len, packed)]) // 4
-        return pa.ListArray.from_arrays(
-            pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), "<i4"))
-        )
+        parts = (texts.slice(at, TEXTS_AT_ONCE).to_pylist() for at in range(0, len(texts), TEXTS_AT_ONCE))
+        coded = [coder.encode([text or "" for text in part]) for part in parts]
+        return pa.concat_arrays(coded) if coded else pa.array([], pa.list_(pa.int32()))
 
     return df.withColumn(out_col, encode(F.col(text_col)))
 
@@ -244,10 +272,8 @@ def decode_ids(df: DataFrame, vocabulary, ids_col: str = "token_ids", out_col: s
     @F.arrow_udf("binary")
     def decode(rows: pa.Array) -> pa.Array:
         coder = built_once(vocabulary, _coder)
-        ids = rows.flatten().to_numpy().astype("<i4", copy=False)
         ends = np.cumsum([0, *rows.value_lengths().fill_null(0).to_pylist()])
-        packed = (ids[a:b].tobytes() for a, b in pairwise(ends))
-        return pa.array(each_run_once(packed, lambda part: coder.decode(np.frombuffer(part, "<i4").tolist())), pa.binary())
+        return coder.decode(rows.flatten(), ends).cast(pa.binary())
 
     return df.withColumn(out_col, decode(F.col(ids_col)))
 

@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickstats.llm.bpe import SPACE_IN_RUN
+from tickstats.llm.bpe import pack_by_word
 from tickstats.llm.workers import built_once
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -35,10 +35,10 @@ BLOCK_IDS = 500_000
 #: Replacement rounds, and how often a pair must occur to get a symbol.
 ROUNDS, LEAST_PAIRS = 4, 8
 SLOT_BITS = 16
-DOCS_AT_ONCE = 500
-WORDS_KEPT, MARKS_KEPT = 600_000, 1_000
-#: How the vocabulary writes a space.
-SPACE = "\u0120"
+DOCS_AT_ONCE = 2_000
+WORDS_KEPT, MARKS_KEPT = 800_000, 1_000
+#: How the vocabulary writes a space and a line break.
+WRITTEN = {" ": "\u0120", "\n": "\u010a"}
 
 BLOCK_SCHEMA = (
     "shard int, start long, doc_ids array<bigint>, n_tokens array<bigint>, "
@@ -62,7 +62,8 @@ class WordEncoder:
 
     The model never joins a word with the space after it, so a text may be cut
     before each space that stands alone; other texts are encoded whole.  Nor does
-    it join letters with punctuation after them, so these are encoded apart.
+    it join letters with punctuation or a line break after them, so these are
+    encoded apart.
     """
 
     def __init__(self, definition: str):
@@ -71,41 +72,59 @@ class WordEncoder:
 
         self.model = Tokenizer.from_str(definition)
         self.model.encode_special_tokens = True
-        self.words: dict[str, bytes] = {}
+        #: Packed ids of words of letters by what stands before them, a space or a line break.
+        self.known: dict[str, dict[str, bytes]] = {before: {} for before in WRITTEN}
         self.marks = lru_cache(MARKS_KEPT)(lambda marks: self._encode([marks])[0])
         vocabulary = self.model.get_vocab()
-        self.opens_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.opens_word[[number for token, number in vocabulary.items() if token.startswith(SPACE)]] = True
+        self.opens = {before: np.zeros(max(vocabulary.values()) + 1, bool) for before in WRITTEN}
+        for before, letter in WRITTEN.items():
+            self.opens[before][[number for token, number in vocabulary.items() if token.startswith(letter)]] = True
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.model.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
+    def _learn(self, before: str, words: set[str]) -> None:
+        """Encodes new words of letters in one text, which is cut where a token opens with ``before``."""
+        new = list(words.difference(self.known[before]))
+        packed = self._encode(["".join(before + word for word in new)])[0]
+        starts = np.flatnonzero(self.opens[before][np.frombuffer(packed, "<u4")]) * 4
+        self.known[before].update(zip(new, (packed[a:b] for a, b in pairwise([*starts.tolist(), len(packed)])), strict=True))
+
     def _encode_words(self, words: list[str]) -> list[bytes]:
-        """Packed ids of `` word`` for words of letters, from one text that is cut where a token opens with a space."""
-        packed = self._encode(["".join(" " + word for word in words)])[0]
-        starts = np.flatnonzero(self.opens_word[np.frombuffer(packed, "<u4")]) * 4
-        return [packed[a:b] for a, b in pairwise([*starts.tolist(), len(packed)])]
-
-    def _learn(self, words: set[str]) -> None:
-        stems = {word: word.rstrip(punctuation) for word in words}
-        letters = list({stem for stem in stems.values() if stem.isalpha()}.difference(self.words))
-        if letters:
-            self.words.update(zip(letters, self._encode_words(letters), strict=True))
-        others = [word for word, stem in stems.items() if not stem.isalpha()]
-        self.words.update(zip(others, self._encode([" " + word for word in others]), strict=True))
-        for word, stem in stems.items():
-            if word not in self.words:
-                self.words[word] = self.words[stem] + self.marks(word[len(stem) :])
+        """Packed ids of `` word`` for each word."""
+        if sum(map(len, self.known.values())) > WORDS_KEPT:
+            for known in self.known.values():
+                known.clear()
+        after_space, after_break = self.known[" "], self.known["\n"]
+        packed = list(map(after_space.get, words))
+        places = [place for place, ids in enumerate(packed) if ids is None]
+        cuts = [_cut(words[place]) for place in places]
+        self._learn(" ", {cut[0] for cut in cuts if cut})
+        self._learn("\n", {cut[2] for cut in cuts if cut and cut[2]})
+        others = iter(self._encode([" " + words[place] for place, cut in zip(places, cuts, strict=True) if not cut]))
+        for place, cut in zip(places, cuts, strict=True):
+            if not cut:
+                packed[place] = next(others)
+                continue
+            letters, marks, line, line_marks = cut
+            packed[place] = after_space[letters] + self.marks(marks)
+            if line:
+                packed[place] += after_break[line] + self.marks(line_marks)
+        return packed
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed 32-bit ids of each text."""
-        if len(self.words) > WORDS_KEPT:
-            self.words.clear()
-        parts = [[text] if SPACE_IN_RUN.search(text) else text.split(" ") for text in texts]
-        firsts = self._encode([p[0] for p in parts])
-        self._learn(set().union(*(p[1:] for p in parts)).difference(self.words))
-        return [first + b"".join(map(self.words.__getitem__, p[1:])) for first, p in zip(firsts, parts, strict=True)]
+        return pack_by_word(texts, self._encode, self._encode_words).to_pylist()
+
+
+def _cut(word: str) -> tuple[str, str, str, str] | None:
+    """Letters and the marks after them, then the same for a line that begins inside the word; None for other words."""
+    head, line_break, line = word.partition("\n")
+    letters, line_letters = head.rstrip(punctuation), line.rstrip(punctuation)
+    if letters.isalpha() and (line_letters.isalpha() or not line_break):
+        return letters, head[len(letters) :], line_letters, line[len(line_letters) :]
+    return None
 
 
 @dataclass
