@@ -3,6 +3,8 @@
 import os
 import random
 import zlib
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -67,11 +69,14 @@ def test_empty_table_gives_empty_shards(spark, docs, tmp_path):
     assert token_shards.shard_checksums(spark.read.schema(token_shards.BLOCK_SCHEMA).parquet(folder)).count() == 0
 
 
-@pytest.mark.parametrize("ids", [[], [5], [7] * 1001, [1, 2] * 500, np.random.default_rng(0).integers(0, 9, 6000)])
+@pytest.mark.parametrize(
+    "ids", [[], [5], [7] * 1001, [1, 2] * 500, [*range(700)] * 9, np.random.default_rng(0).integers(0, 9, 6000)]
+)
 def test_grammar_expands_to_the_ids_from_any_place(ids):
     ids = np.array(ids, np.int64)
     grammar = token_shards.compress(ids)
-    assert len(grammar.symbols) <= len(ids)
+    left = Counter(pairwise(grammar.symbols.tolist()))
+    assert max(left.values(), default=0) < token_shards.LEAST_PAIRS
     assert (token_shards.expand(grammar.symbols, grammar.pairs, grammar.first_symbol) == ids).all()
     for start in range(0, len(ids), 97):
         assert (grammar.expand(start, min(start + 50, len(ids))) == ids[start : start + 50]).all()

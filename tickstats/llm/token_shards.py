@@ -32,8 +32,8 @@ from tickstats.llm.workers import built_once
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
 BLOCK_IDS = 500_000
-#: Replacement rounds, and how often a pair must occur to get a symbol.
-ROUNDS, LEAST_PAIRS = 4, 8
+#: How often a pair must occur to get a symbol.
+LEAST_PAIRS = 8
 SLOT_BITS = 16
 DOCS_AT_ONCE = 2_000
 WORDS_KEPT, MARKS_KEPT = 800_000, 1_000
@@ -160,25 +160,37 @@ def expand(symbols: np.ndarray, pairs: np.ndarray, first_symbol: int) -> np.ndar
 
 
 def compress(ids: np.ndarray) -> Grammar:
-    """Re-Pair in rounds: each replaces all pairs that are frequent, the more frequent first where they overlap."""
+    """Re-Pair in rounds, until no pair is frequent: each replaces all frequent pairs, the more frequent first where they overlap.
+
+    A pair of older symbols never becomes more frequent, so from the second round on only
+    pairs with a new symbol and those that were frequent before are counted.
+    """
     symbols = ids.astype(np.int64)
     first_symbol = next_symbol = int(symbols.max(initial=0)) + 1
     pairs: list[np.ndarray] = [np.empty((0, 2), np.int64)]
     lengths = np.empty(0, np.int64)
-    for _ in range(ROUNDS):
+    newest, was_frequent = 0, np.zeros(1 << SLOT_BITS, bool)
+    while True:
         keys = symbols[:-1] << 32 | symbols[1:]
+        is_new = symbols >= newest
+        places = np.flatnonzero(is_new[:-1] | is_new[1:] | was_frequent[_slot(keys)])
+        keys = keys[places]
         found, counts = np.unique(keys, return_counts=True)
-        order = np.argsort(counts[counts >= LEAST_PAIRS], kind="stable")
-        frequent, counts = found[counts >= LEAST_PAIRS][order], counts[counts >= LEAST_PAIRS][order]
+        frequent, counts = found[counts >= LEAST_PAIRS], counts[counts >= LEAST_PAIRS]
         if not len(frequent):
             break
+        # Equally frequent pairs come in the order of their hash, so that neighbours seldom wait for each other in a row.
+        frequent = frequent[np.lexsort((_slot(frequent), counts))]
         # Of pairs that share a slot, the most frequent is written last and stays.
         slots = np.full(1 << SLOT_BITS, -1)
         slots[_slot(frequent)] = np.arange(len(frequent))
+        was_frequent = slots >= 0
         rank = slots[_slot(keys)]
-        rank[frequent[rank] != keys] = -1
-        chosen = _without_overlap(rank)
+        ranked = frequent[rank] == keys
+        places, rank = places[ranked], rank[ranked]
+        chosen = _without_overlap(places, rank)
         used, numbers = np.unique(rank[chosen], return_inverse=True)
+        chosen = places[chosen]
         symbols[chosen] = next_symbol + numbers
         symbols = np.delete(symbols, chosen + 1)
         new = np.stack([frequent[used] >> 32, frequent[used] & 0xFFFFFFFF], axis=1)
@@ -186,7 +198,7 @@ def compress(ids: np.ndarray) -> Grammar:
         sizes[new >= first_symbol] = lengths[new[new >= first_symbol] - first_symbol]
         pairs.append(new)
         lengths = np.r_[lengths, sizes.sum(axis=1)]
-        next_symbol += len(new)
+        newest, next_symbol = next_symbol, next_symbol + len(new)
     return Grammar(symbols.astype(np.int32), np.concatenate(pairs).astype(np.int32), lengths.astype(np.int32), first_symbol)
 
 
@@ -194,11 +206,13 @@ def _slot(keys: np.ndarray) -> np.ndarray:
     return (keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - SLOT_BITS)).astype(np.intp)
 
 
-def _without_overlap(rank: np.ndarray) -> np.ndarray:
-    """Positions of the pairs to replace: those that outrank both neighbours, every other one in a run of equals."""
-    starts = np.flatnonzero(np.r_[True, rank[1:] != rank[:-1]])
-    run_rank = rank[starts]
-    wins = (run_rank >= 0) & (run_rank > np.r_[-1, run_rank[:-1]]) & (run_rank > np.r_[run_rank[1:], -1])
+def _without_overlap(places: np.ndarray, rank: np.ndarray) -> np.ndarray:
+    """Which of the ranked pairs to replace: those that outrank both neighbours, every other one in a run of equals."""
+    touches = np.diff(places) == 1
+    starts = np.flatnonzero(np.r_[True, ~touches | (rank[1:] != rank[:-1])])
+    run_rank, joined = rank[starts], touches[starts[1:] - 1]
+    wins = run_rank > np.r_[-1, np.where(joined, run_rank[:-1], -1)]
+    wins &= run_rank > np.r_[np.where(joined, run_rank[1:], -1), -1]
     sizes = np.diff(np.r_[starts, len(rank)])[wins]
     inside = np.arange(int(sizes.sum())) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     return (np.repeat(starts[wins], sizes) + inside)[inside % 2 == 0]
