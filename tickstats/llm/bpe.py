@@ -7,7 +7,7 @@ A text is split by the vocabulary's pattern and every piece becomes token ids:
 2. Other pieces are merged pair by pair, lowest rank first, with a heap over a
    linked list of bytes, so a piece of n bytes costs O(n log n) however long it is.
 
-Words recur, so Arrow numbers the distinct words of some thousand texts and gathers the
+Words recur, so Arrow numbers the distinct words of a thousand texts and gathers the
 texts' ids by these numbers; Python looks at each distinct word once.  Each worker also
 remembers the packed ids of the words of letters it has seen first (``WORDS_KEPT`` unless
 told otherwise).  Splitting at single spaces is exact because the pattern never matches
@@ -39,9 +39,9 @@ from tickstats.llm.workers import built_once
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: Words and other pieces that a worker remembers, and the characters of the longest of them.
-WORDS_KEPT, PIECES_KEPT, LONGEST_KEPT = 340_000, 100_000, 100
+WORDS_KEPT, PIECES_KEPT, LONGEST_KEPT = 200_000, 50_000, 100
 #: Texts whose distinct words are looked up together.
-TEXTS_AT_ONCE = 4_000
+TEXTS_AT_ONCE = 1_000
 
 #: A space between white space: cutting there would split a run of white space.
 SPACE_IN_RUN = re.compile(r" (?<=\s )(?=\s|\Z)")
