@@ -150,6 +150,20 @@ def test_minhash_components_match_brute_force(spark, monkeypatch, words, similar
     assert 20 < len(set(want.values())) < len(texts) - 150
 
 
+def test_minhash_links_every_member_of_a_cluster(spark):
+    # Made-up groups of copies whose similarity lies around the threshold, so that some hubs aren't linked with all.
+    rng, rows = random.Random(1), []
+    for group in range(60):
+        for copy in range(4):
+            changed = set(rng.sample(range(400), 5 + copy % 2))
+            text = " ".join(f"x{copy}" if i in changed else f"{group}-{i}" for i in range(400))
+            rows.append((len(rows), text, "x"))
+    got = minhash.near_duplicates(spark.createDataFrame(rows, SCHEMA), 3, 0.85).collect()
+    sets = {doc_id: brute_shingles(text, 3) for doc_id, text, _ in rows}
+    want = reachable(sets, lambda a, b: 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]))
+    assert {r.doc_id: r.component_id for r in got} == want
+
+
 def test_minhash_of_odd_tables(spark):
     assert minhash.near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
     rows = [(None, "a b c", "x"), (3, "a b c", "y"), (3, "a b c", "y"), (3, "unlike any other", "z"), (None, None, "z")]

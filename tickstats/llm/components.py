@@ -43,7 +43,7 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
-    """(node, root) for every linked node; root is the smallest node of its component.
+    """(node, root) for every linked node but the roots; root is the smallest node of its component.
 
     Links with a null end and links of a node to itself are ignored, repeated
     links count once, and an empty table gives an empty result.

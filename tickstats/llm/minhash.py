@@ -310,7 +310,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similar
     links = _confirmed(_hub_pairs(prefix, hubs, n_posted), full, similarity)
     roots = stored(connected_components(links, "node", "hub"))
     candidates = _candidates(prefix, hubs, nodes, roots, matches, n_posted)
-    clusters = stored(connected_components(links.union(candidates), "node", "hub").toDF("node", "cluster"))
+    gathered = connected_components(links.union(candidates), "node", "hub").toDF("node", "cluster")
+    # A component's root has no row of its own, but is a member to compare like any other.
+    clusters = stored(gathered.union(gathered.select("cluster", "cluster").distinct()))
 
     roots = connected_components(links.union(_resolved(clusters, roots, full, similarity)), "node", "hub")
     grouped = sets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
