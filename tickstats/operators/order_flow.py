@@ -55,9 +55,10 @@ def hourly_order_flow(quoted: DataFrame, sizes: DataFrame, num_partitions: int |
     seq and instrument.  Ticks of unknown size add no volume, but their prices count as
     moves.  imbalance is (buy - sell) / (buy + sell), null when both are zero.
     """
-    sized = quoted.select("seq", "instrument_id", "ts", "price", "bid", "ask").join(sizes, ["seq", "instrument_id"], "left")
-    by_quote = move(F.col("price") * 2, F.col("bid") + F.col("ask"))
-    sided = last_price_moves(sized, num_partitions).withColumn("side", F.coalesce(by_quote, "moved", F.lit(0)))
+    # Only what the quote says is carried on, not its prices, which would make up much of what is shuffled and stored.
+    by_quote = move(F.col("price") * 2, F.col("bid") + F.col("ask")).alias("by_quote")
+    sized = quoted.select("seq", "instrument_id", "ts", "price", by_quote).join(sizes, ["seq", "instrument_id"], "left")
+    sided = last_price_moves(sized, num_partitions).withColumn("side", F.coalesce("by_quote", "moved", F.lit(0)))
 
     def volume(side: int) -> Column:
         return F.coalesce(F.sum(F.when(F.col("side") == side, F.col("size"))), F.lit(0)).cast("bigint")
