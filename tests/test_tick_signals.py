@@ -9,12 +9,14 @@ from statistics import median
 
 import pytest
 
+from tickstats import jobs
 from tickstats.operators.crossovers import LONG, SHORT, moving_average_crossovers
 from tickstats.operators.formats import feed_field_formats
 from tickstats.operators.order_flow import hourly_order_flow, last_price_moves
 from tickstats.operators.outliers import outlier_ticks
 from tickstats.operators.repairs import repair_feed_rows
 from tickstats.schema import FEED_SCHEMA
+from tickstats.session import stored
 
 START = dt.datetime(2025, 3, 10, 9)
 TICKS = "seq long, instrument_id string, ts timestamp_ntz, trade_date date, price decimal(18,6)"
@@ -134,3 +136,30 @@ def test_repairs_by_hand(spark):
     assert sorted((r.seq, r.instrument_id, r.price, r.ts.date(), r.repairs) for r in got) == [
         (2, "A.FR", Decimal("5.5"), START.date(), ["id", "price", "date"]), (8, "A.FR", Decimal(6), START.date(), ["id"]),
     ]
+
+
+def test_outliers_of_the_largest_prices_and_across_cuts(spark):
+    """Made-up prices near the type's limits, whose sums exceed 64 bits, over more partitions than neighbours."""
+    top, step = Decimal("999999999999.999999"), Decimal("0.000001")
+    prices = [top if i % 2 else -top for i in range(60)] + [top - (i % 2) * step for i in range(180)]
+    prices[120], prices[180] = top - 7 * step, top - 5 * step
+    rows = [(i, "A.FR", START + dt.timedelta(minutes=i), START.date(), price) for i, price in enumerate(prices)]
+    expected = set()
+    for i, price in enumerate(prices):
+        near = prices[max(0, i - 25) : i] + prices[i + 1 : i + 26]
+        middle = median(near)
+        if len(near) * abs(price - middle) > 10 * sum(abs(p - middle) for p in near):
+            expected.add(i)
+    ticks = spark.createDataFrame(rows, TICKS)
+    assert 120 in expected and 180 not in expected
+    for partitions in (1, 3, 60):
+        assert {r.seq for r in outlier_ticks(ticks, 50, partitions).collect()} == expected
+
+
+def test_outlier_job_lands_the_feed_once(spark, tmp_path, monkeypatch):
+    feed_of(spark, [(i, "A.FR", "9" if i == 20 else "5", "10-03-2025", i % 60) for i in range(40)]).write.parquet(f"{tmp_path}/tick_feed.parquet")
+    landed = []
+    monkeypatch.setattr(jobs, "stored", lambda df, name="step": landed.append(name) or stored(df, name))
+    assert [r.seq for r in jobs.outlier_ticks(spark, str(tmp_path), f"{tmp_path}/out").collect()] == [20]
+    assert landed.count("ticks") == 1
+    assert spark.read.parquet(f"{tmp_path}/out").count() == 39
