@@ -52,3 +52,18 @@ def test_standing_quotes_match_a_plain_search(spark, partitions, hot_share):
     got = ticks_with_standing_quote(land_ticks(feed), feed, partitions).collect()
     assert {(r.seq, r.instrument_id, r.quote_seq, r.bid, r.ask) for r in got} == plain_search(rows)
     assert len(got) == len({r.seq for r in got})
+
+
+def test_ticks_are_made_once(spark):
+    """Looking up quotes reads its input ticks a single time, since cleaning the feed is the larger part of the work."""
+    feed = spark.createDataFrame(made_up_feed(3, 0.5), FEED_SCHEMA)
+    ticks = land_ticks(feed).localCheckpoint()
+    made = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            made.add(len(batch))
+            yield batch
+
+    got = ticks_with_standing_quote(ticks.mapInArrow(count, ticks.schema), feed, 6).collect()
+    assert made.value == len(got) == ticks.count()

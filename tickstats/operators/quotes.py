@@ -2,9 +2,10 @@
 
 Trades and quotes of an instrument are looked up by ``seq``, the order of first
 arrival.  A window over each instrument would put a busy one into a single task, so
-the rows are range-partitioned on (instrument, seq) instead.  Inside a partition a
-window carries the last quote forward; what a partition inherits is the last quote of
-the partitions before it, found in a table of one row per partition and instrument.
+the feed is cut by ``seq`` into periods of about equally many rows.  Inside a period a
+window carries an instrument's last quote forward; what a period inherits is the last
+quote of the periods before it, found in a table of one row per period and instrument.
+The cuts come from the feed's seqs alone, so ticks are made and shuffled only once.
 """
 
 from __future__ import annotations
@@ -15,7 +16,9 @@ from pyspark.sql import functions as F
 from tickstats.functions.columns import price_of
 from tickstats.functions.validation import price_is_valid
 from tickstats.operators.ingest import TICKS_SQL
-from tickstats.session import stored
+
+#: Into how many periods the feed is cut.
+PERIODS = 32
 
 
 def feed_quotes(feed: DataFrame) -> DataFrame:
@@ -29,30 +32,34 @@ def feed_quotes(feed: DataFrame) -> DataFrame:
     return feed.filter(price_is_valid("bid") & price_is_valid("ask")).select(F.col("id").alias("instrument_id"), "seq", quote.alias("quote"))
 
 
-def ticks_with_standing_quote(ticks: DataFrame, feed: DataFrame, num_partitions: int | None = None) -> DataFrame:
+def ticks_with_standing_quote(ticks: DataFrame, feed: DataFrame, periods: int = PERIODS) -> DataFrame:
     """Each tick with its instrument's latest quote up to the tick's own ``seq``, its own quote included.
 
     Columns: seq, instrument_id, ts, price, quote_seq, bid, ask; the last three are
     null without such a quote.  Instruments match by their exact id, and quotes of any
-    age, crossed, zero or negative ones too, stand until the next.
+    age, crossed, zero or negative ones too, stand until the next.  ``periods`` bounds
+    how much of a busy instrument one task takes.
     """
-    n = num_partitions or int(ticks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    quotes = feed_quotes(feed)
+    shares = [i / periods for i in range(1, periods)]
+    cuts = sorted(set(feed.agg(F.percentile_approx("seq", shares)).first()[0] or [])) if shares else []
+    # A row's period is the number of cuts before it.
+    period = F.size(F.filter(F.lit(cuts).cast("array<bigint>"), lambda cut: cut < F.col("seq"))).alias("period")
+
     tick_rows = ticks.select("instrument_id", "seq", F.struct("ts", "price").alias("tick"))
-    rows = feed_quotes(feed).unionByName(tick_rows, allowMissingColumns=True)
+    rows = quotes.unionByName(tick_rows, allowMissingColumns=True).select("*", period)
     # Ticks sort behind the quotes of their seq.
     order = ["seq", F.col("tick").isNotNull(), "quote"]
-    placed = stored(
-        rows.repartitionByRange(n, "instrument_id", "seq").withColumn("part", F.spark_partition_id()), "quotes"
-    )
-    inside = Window.partitionBy("part", "instrument_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    found = placed.withColumn("own", F.last("quote", ignorenulls=True).over(inside)).filter("tick IS NOT NULL")
+    inside = Window.partitionBy("period", "instrument_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = rows.withColumn("own", F.last("quote", ignorenulls=True).over(inside)).filter("tick IS NOT NULL")
 
-    blocks = placed.groupBy("part", "instrument_id").agg(F.max("quote").alias("last"))
-    earlier = Window.partitionBy("instrument_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    inherited = blocks.select("part", "instrument_id", F.last("last", ignorenulls=True).over(earlier).alias("before"))
-    standing = found.join(inherited.filter("before IS NOT NULL"), ["part", "instrument_id"], "left").withColumn(
-        "standing", F.coalesce("own", "before")
+    # The last quote of a period is inherited by the following ones, up to the next that has a quote.
+    latest = quotes.groupBy(period, "instrument_id").agg(F.max("quote").alias("before"))
+    following = F.lead("period").over(Window.partitionBy("instrument_id").orderBy("period"))
+    inherited = latest.withColumn("until", F.coalesce(following, F.lit(len(cuts)))).filter("period < until").select(
+        "instrument_id", "before", F.explode(F.sequence(F.col("period") + 1, "until")).alias("period")
     )
+    standing = found.join(inherited, ["period", "instrument_id"], "left").withColumn("standing", F.coalesce("own", "before"))
     return standing.select("seq", "instrument_id", "tick.ts", "tick.price", "standing.quote_seq", "standing.bid", "standing.ask")
 
 
