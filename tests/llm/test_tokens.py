@@ -63,6 +63,17 @@ def test_shard_files_hold_every_document_in_order(spark, docs, tmp_path):
         start += len(ids)
 
 
+def test_recurring_pieces_are_encoded_once(monkeypatch):
+    encoder, sent = token_shards.WordEncoder(token_shards.tokenizer_json()), []
+    encode = encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda texts: sent.extend(filter(None, texts)) or encode(texts))
+    monkeypatch.setattr(token_shards, "PIECES_KEPT", 3, raising=False)
+    for text in ("a the, cat; café x", "a café the; cat, x"):
+        sent.clear()
+        assert encoder.encode([text]) == encode([text])
+    assert not sent
+
+
 def test_empty_table_gives_empty_shards(spark, docs, tmp_path):
     folder = str(tmp_path / "empty")
     token_shards.write_token_shards(docs.limit(0), folder, token_shards.tokenizer_json())

@@ -16,9 +16,8 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import pairwise
-from string import punctuation
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickstats.llm.bpe import pack_by_word
+from tickstats.llm.bpe import joined
 from tickstats.llm.workers import built_once
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -36,7 +35,8 @@ BLOCK_IDS = 500_000
 LEAST_PAIRS = 8
 SLOT_BITS = 16
 DOCS_AT_ONCE = 2_000
-WORDS_KEPT, MARKS_KEPT = 600_000, 1_000
+#: Pieces that a worker remembers, and the characters of the longest of them.
+PIECES_KEPT, LONGEST_KEPT = 600_000, 100
 #: How the vocabulary writes a space and a line break.
 WRITTEN = {" ": "\u0120", "\n": "\u010a"}
 
@@ -57,13 +57,28 @@ def tokenizer_json(tokenizer_dir: str | None = None) -> str:
         return file.read()
 
 
+def _piece_borders() -> tuple[np.ndarray, np.ndarray]:
+    """Whether a text may be cut between two bytes, and whether they may end white space, by ``first << 8 | second``.
+
+    The model's split pattern never joins a letter with another kind of character after
+    it, nor white space with anything else before it.  Where the bytes before a space may be
+    white space beyond ASCII, the text is not cut; a piece that is longer for it has the same ids.
+    """
+    codes = np.arange(256)
+    letters = np.isin(codes, list(ascii_letters.encode()))
+    visible = (codes > 32) & (codes != 127)
+    borders = letters[:, None] & ~letters & (codes < 128) | visible[:, None] & np.isin(codes, list(b" \t\n\r"))
+    blank = np.zeros(1 << 16, bool)
+    blank[[int.from_bytes(char.encode()[-2:]) for char in map(chr, range(128, 0x3001)) if char.isspace()]] = True
+    return borders.ravel(), blank
+
+
 class WordEncoder:
-    """Encodes texts with a ``tokenizers`` model, each recurring word once.
+    """Encodes texts with a ``tokenizers`` model, each recurring piece once.
 
-    The model never joins a word with the space after it, so a text may be cut
-    before each space that stands alone; other texts are encoded whole.  Nor does
-    it join letters with punctuation or a line break after them, so these are
-    encoded apart.
+    Texts are cut into words, with the space before them, and the marks between them
+    (see :func:`_piece_borders`).  Arrow numbers the distinct pieces of many texts, so that
+    Python looks at each of them once.
     """
 
     def __init__(self, definition: str):
@@ -72,9 +87,9 @@ class WordEncoder:
 
         self.model = Tokenizer.from_str(definition)
         self.model.encode_special_tokens = True
-        #: Packed ids of words of letters by what stands before them, a space or a line break.
-        self.known: dict[str, dict[str, bytes]] = {before: {} for before in WRITTEN}
-        self.marks = lru_cache(MARKS_KEPT)(lambda marks: self._encode([marks])[0])
+        self.borders, self.blank = _piece_borders()
+        #: Packed ids by piece.
+        self.known: dict[str, bytes] = {}
         vocabulary = self.model.get_vocab()
         self.opens = {before: np.zeros(max(vocabulary.values()) + 1, bool) for before in WRITTEN}
         for before, letter in WRITTEN.items():
@@ -84,47 +99,44 @@ class WordEncoder:
         found = self.model.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
-    def _learn(self, before: str, words: set[str]) -> None:
-        """Encodes new words of letters in one text, which is cut where a token opens with ``before``."""
-        new = list(words.difference(self.known[before]))
-        packed = self._encode(["".join(before + word for word in new)])[0]
+    def _encode_words(self, before: str, words: list[str]) -> list[bytes]:
+        """Encodes words of letters, each after ``before``, in one text, which is cut where a token opens with it."""
+        packed = self._encode(["".join(words)])[0]
         starts = np.flatnonzero(self.opens[before][np.frombuffer(packed, "<u4")]) * 4
-        self.known[before].update(zip(new, (packed[a:b] for a, b in pairwise([*starts.tolist(), len(packed)])), strict=True))
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        """Packed ids of `` word`` for each word."""
-        if sum(map(len, self.known.values())) > WORDS_KEPT:
-            for known in self.known.values():
-                known.clear()
-        after_space, after_break = self.known[" "], self.known["\n"]
-        packed = list(map(after_space.get, words))
-        places = [place for place, ids in enumerate(packed) if ids is None]
-        cuts = [_cut(words[place]) for place in places]
-        self._learn(" ", {cut[0] for cut in cuts if cut})
-        self._learn("\n", {cut[2] for cut in cuts if cut and cut[2]})
-        others = iter(self._encode([" " + words[place] for place, cut in zip(places, cuts, strict=True) if not cut]))
-        for place, cut in zip(places, cuts, strict=True):
-            if not cut:
-                packed[place] = next(others)
-                continue
-            letters, marks, line, line_marks = cut
-            packed[place] = after_space[letters] + self.marks(marks)
-            if line:
-                packed[place] += after_break[line] + self.marks(line_marks)
+        return [packed[a:b] for a, b in pairwise([*starts.tolist(), len(packed)])]
+
+    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        packed = list(map(self.known.get, pieces))
+        words, others = {before: [] for before in WRITTEN}, []
+        for place in [place for place, ids in enumerate(packed) if ids is None]:
+            piece = pieces[place]
+            (words[piece[0]] if piece[0] in WRITTEN and piece[1:].isalpha() else others).append(place)
+        found = [(places, self._encode_words(before, [pieces[p] for p in places])) for before, places in words.items()]
+        for places, coded in [*found, (others, self._encode([pieces[p] for p in others]))]:
+            for place, ids in zip(places, coded, strict=True):
+                packed[place] = ids
+                if len(pieces[place]) <= LONGEST_KEPT:
+                    self.known[pieces[place]] = ids
+        if len(self.known) > PIECES_KEPT:
+            # The latest texts hold the frequent pieces.
+            self.known = {piece: self.known[piece] for piece in pieces if piece in self.known}
         return packed
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed 32-bit ids of each text."""
-        return pack_by_word(texts, self._encode, self._encode_words).to_pylist()
-
-
-def _cut(word: str) -> tuple[str, str, str, str] | None:
-    """Letters and the marks after them, then the same for a line that begins inside the word; None for other words."""
-    head, line_break, line = word.partition("\n")
-    letters, line_letters = head.rstrip(punctuation), line.rstrip(punctuation)
-    if letters.isalpha() and (line_letters.isalpha() or not line_break):
-        return letters, head[len(letters) :], line_letters, line[len(line_letters) :]
-    return None
+        _, offsets, data = pa.array(texts, pa.large_string()).buffers()
+        offsets = np.frombuffer(offsets, np.int64)[: len(texts) + 1]
+        if not offsets[-1]:
+            return [b""] * len(texts)
+        codes = np.frombuffer(data, np.uint8)[: offsets[-1]]
+        pairs = codes[:-1].astype(np.uint16) << 8 | codes[1:]
+        cut = np.r_[True, self.borders[pairs], True]
+        cut[2:-1] &= ~self.blank[pairs[:-1]]
+        cut[offsets] = True
+        starts = np.flatnonzero(cut)
+        pieces = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), data).dictionary_encode()
+        packed = pa.array(self._encode_pieces(pieces.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
+        return joined(packed.take(pieces.indices), np.searchsorted(starts, offsets)).to_pylist()
 
 
 @dataclass
@@ -148,33 +160,40 @@ class Grammar:
 
 
 def expand(symbols: np.ndarray, pairs: np.ndarray, first_symbol: int) -> np.ndarray:
-    """Replaces symbols by their pairs until only ids are left."""
-    while (rules := symbols >= first_symbol).any():
-        places = np.cumsum(1 + rules) - 1 - rules
-        longer = np.empty(len(symbols) + int(rules.sum()), symbols.dtype)
-        longer[places] = symbols
-        halves = pairs[symbols[rules] - first_symbol]
-        longer[places[rules]], longer[places[rules] + 1] = halves[:, 0], halves[:, 1]
-        symbols = longer
-    return symbols
+    """The ids that the symbols stand for; each distinct symbol is taken apart once."""
+    number = np.zeros(first_symbol + len(pairs), np.int64)
+    number[symbols] = 1
+    parts = np.flatnonzero(number)
+    number[parts] = owner = np.arange(len(parts))
+    while (rules := parts >= first_symbol).any():
+        copies = 1 + rules
+        places = (np.cumsum(copies) - copies)[rules]
+        halves = pairs[parts[rules] - first_symbol]
+        parts, owner = np.repeat(parts, copies), np.repeat(owner, copies)
+        parts[places], parts[places + 1] = halves[:, 0], halves[:, 1]
+    sizes = np.bincount(owner)
+    starts, number = np.cumsum(sizes) - sizes, number[symbols]
+    sizes = sizes[number]
+    ends = np.cumsum(sizes)
+    return parts[np.repeat(starts[number] - ends + sizes, sizes) + np.arange(sizes.sum())]
 
 
 def compress(ids: np.ndarray) -> Grammar:
     """Re-Pair in rounds, until no pair is frequent: each replaces all frequent pairs, the more frequent first where they overlap.
 
     A pair of older symbols never becomes more frequent, so from the second round on only
-    pairs with a new symbol and those that were frequent before are counted.
+    pairs with a new symbol and those that were frequent before are counted; ``is_open``
+    marks where they begin.
     """
-    symbols = ids.astype(np.int64)
+    symbols = ids.astype(np.int32)
     first_symbol = next_symbol = int(symbols.max(initial=0)) + 1
     pairs: list[np.ndarray] = [np.empty((0, 2), np.int64)]
     lengths = np.empty(0, np.int64)
-    newest, was_frequent = 0, np.zeros(1 << SLOT_BITS, bool)
+    is_open = np.ones(len(symbols), bool)
     while True:
-        keys = symbols[:-1] << 32 | symbols[1:]
-        is_new = symbols >= newest
-        places = np.flatnonzero(is_new[:-1] | is_new[1:] | was_frequent[_slot(keys)])
-        keys = keys[places]
+        is_open[-1:] = False
+        places = np.flatnonzero(is_open)
+        keys = symbols[places].astype(np.int64) << 32 | symbols[places + 1]
         found, counts = np.unique(keys, return_counts=True)
         frequent, counts = found[counts >= LEAST_PAIRS], counts[counts >= LEAST_PAIRS]
         if not len(frequent):
@@ -184,22 +203,26 @@ def compress(ids: np.ndarray) -> Grammar:
         # Of pairs that share a slot, the most frequent is written last and stays.
         slots = np.full(1 << SLOT_BITS, -1)
         slots[_slot(frequent)] = np.arange(len(frequent))
-        was_frequent = slots >= 0
         rank = slots[_slot(keys)]
+        is_open[places] = rank >= 0
         ranked = frequent[rank] == keys
         places, rank = places[ranked], rank[ranked]
         chosen = _without_overlap(places, rank)
-        used, numbers = np.unique(rank[chosen], return_inverse=True)
-        chosen = places[chosen]
-        symbols[chosen] = next_symbol + numbers
-        symbols = np.delete(symbols, chosen + 1)
+        places, rank = places[chosen], rank[chosen]
+        is_used = np.bincount(rank, minlength=len(frequent)) > 0
+        used = np.flatnonzero(is_used)
+        symbols[places] = next_symbol - 1 + np.cumsum(is_used)[rank]
+        is_open[places] = is_open[places - 1] = True
+        kept = np.ones(len(symbols), bool)
+        kept[places + 1] = False
+        symbols, is_open = symbols[kept], is_open[kept]
         new = np.stack([frequent[used] >> 32, frequent[used] & 0xFFFFFFFF], axis=1)
         sizes = np.ones((len(new), 2), np.int64)
         sizes[new >= first_symbol] = lengths[new[new >= first_symbol] - first_symbol]
         pairs.append(new)
         lengths = np.r_[lengths, sizes.sum(axis=1)]
-        newest, next_symbol = next_symbol, next_symbol + len(new)
-    return Grammar(symbols.astype(np.int32), np.concatenate(pairs).astype(np.int32), lengths.astype(np.int32), first_symbol)
+        next_symbol += len(new)
+    return Grammar(symbols, np.concatenate(pairs).astype(np.int32), lengths.astype(np.int32), first_symbol)
 
 
 def _slot(keys: np.ndarray) -> np.ndarray:
@@ -207,15 +230,16 @@ def _slot(keys: np.ndarray) -> np.ndarray:
 
 
 def _without_overlap(places: np.ndarray, rank: np.ndarray) -> np.ndarray:
-    """Which of the ranked pairs to replace: those that outrank both neighbours, every other one in a run of equals."""
-    touches = np.diff(places) == 1
-    starts = np.flatnonzero(np.r_[True, ~touches | (rank[1:] != rank[:-1])])
-    run_rank, joined = rank[starts], touches[starts[1:] - 1]
-    wins = run_rank > np.r_[-1, np.where(joined, run_rank[:-1], -1)]
-    wins &= run_rank > np.r_[np.where(joined, run_rank[1:], -1), -1]
-    sizes = np.diff(np.r_[starts, len(rank)])[wins]
-    inside = np.arange(int(sizes.sum())) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    return (np.repeat(starts[wins], sizes) + inside)[inside % 2 == 0]
+    """Whether to replace each ranked pair: if no neighbour outranks it, and every other one in a run of equals."""
+    apart = np.diff(places) > 1
+    wins = np.ones(len(places), bool)
+    wins[1:] = apart | (rank[1:] >= rank[:-1])
+    wins[:-1] &= apart | (rank[:-1] >= rank[1:])
+    repeats = np.flatnonzero(~apart & (rank[1:] == rank[:-1])) + 1
+    number = np.arange(len(repeats))
+    firsts = np.r_[True, np.diff(repeats) > 1][: len(repeats)]
+    wins[repeats[(number - np.maximum.accumulate(number * firsts)) % 2 == 0]] = False
+    return wins
 
 
 def write_token_shards(docs: DataFrame, folder: str, definition: str) -> None:
