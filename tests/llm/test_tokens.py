@@ -1,17 +1,22 @@
 """Tokenising against the public tokenizer libraries, and exact round trips; the texts are made up for the tests."""
 
+import gc
 import os
 import random
+import resource
 import zlib
 from collections import Counter
 from itertools import pairwise
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
 from tickstats.llm import bpe, token_shards
+from tickstats.llm.workers import built_once
 
 SCHEMA = "doc_id bigint, text string, token_ids string, start int"
 RNG = random.Random(4)
@@ -91,3 +96,26 @@ def test_grammar_expands_to_the_ids_from_any_place(ids):
     assert (token_shards.expand(grammar.symbols, grammar.pairs, grammar.first_symbol) == ids).all()
     for start in range(0, len(ids), 97):
         assert (grammar.expand(start, min(start + 50, len(ids))) == ids[start : start + 50]).all()
+
+
+def resident_mb():
+    with open("/proc/self/statm") as sizes:
+        return int(sizes.read().split()[1]) * resource.getpagesize() >> 20
+
+
+def test_workers_give_back_the_memory_of_past_batches():
+    assert built_once(SimpleNamespace(value=[1, 2]), sum) == 3
+    before = resident_mb()
+    batches = [pa.array(np.ones(125_000)).take(pa.array(np.arange(125_000))) for _ in range(200)]
+    assert resident_mb() - before > 150
+    del batches
+    gc.collect()
+    assert resident_mb() - before < 60
+
+
+def test_decoding_many_texts_in_parts(spark):
+    vocabulary = bpe.share_vocabulary(spark, bpe.ranks_path())
+    texts = [None if i % 7 == 0 else "é" * (i % 5) for i in range(2_500)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").coalesce(1)
+    coded = bpe.decode_ids(bpe.encode_text(docs, vocabulary), vocabulary)
+    assert [bytes(r.decoded).decode() for r in coded.orderBy("doc_id").collect()] == [t or "" for t in texts]

@@ -40,7 +40,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: Words and other pieces that a worker remembers, and the characters of the longest of them.
 WORDS_KEPT, PIECES_KEPT, LONGEST_KEPT = 200_000, 50_000, 100
-#: Texts whose distinct words are looked up together.
+#: Texts whose distinct words are looked up together, and whose ids are decoded together.
 TEXTS_AT_ONCE = 1_000
 
 #: A space between white space: cutting there would split a run of white space.
@@ -272,8 +272,12 @@ def decode_ids(df: DataFrame, vocabulary, ids_col: str = "token_ids", out_col: s
     @F.arrow_udf("binary")
     def decode(rows: pa.Array) -> pa.Array:
         coder = built_once(vocabulary, _coder)
-        ends = np.cumsum([0, *rows.value_lengths().fill_null(0).to_pylist()])
-        return coder.decode(rows.flatten(), ends).cast(pa.binary())
+        decoded = []
+        for at in range(0, len(rows), TEXTS_AT_ONCE):
+            part = rows.slice(at, TEXTS_AT_ONCE)
+            ends = np.cumsum([0, *part.value_lengths().fill_null(0).to_pylist()])
+            decoded.append(coder.decode(part.flatten(), ends).cast(pa.binary()))
+        return pa.concat_arrays(decoded) if decoded else pa.array([], pa.binary())
 
     return df.withColumn(out_col, decode(F.col(ids_col)))
 
