@@ -10,6 +10,7 @@ from statistics import median
 import pytest
 
 from tickstats import jobs
+from tickstats.operators import order_flow
 from tickstats.operators.crossovers import LONG, SHORT, moving_average_crossovers
 from tickstats.operators.formats import feed_field_formats
 from tickstats.operators.order_flow import hourly_order_flow, last_price_moves
@@ -54,7 +55,7 @@ def test_order_flow_by_hand(spark):
             (5, "A.FR", START + dt.timedelta(days=1), Decimal(11), None, None),  # a fall over night
             (6, "B.FR", START, Decimal(3), None, None),
         ],
-        "seq long, instrument_id string, ts timestamp_ntz, price decimal(18,6), bid decimal(18,6), ask decimal(18,6)",
+        QUOTED,
     )
     sizes = spark.createDataFrame([(1, "A.FR", 5), (2, "A.FR", 30), (3, "A.FR", 10), (5, "A.FR", 7)], "seq long, instrument_id string, size long")
     day, next_day = START.date(), START.date() + dt.timedelta(days=1)
@@ -63,6 +64,38 @@ def test_order_flow_by_hand(spark):
     ]
 
 
+QUOTED = "seq long, instrument_id string, ts timestamp_ntz, price decimal(18,6), bid decimal(18,6), ask decimal(18,6)"
+
+
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_order_flow_matches_a_plain_search(spark, partitions):
+    """Prices that seldom move, so that many hours begin, or pass, without a move of their own; some ticks have quotes."""
+    rows = made_up_ticks(20 + partitions, ["5"] * 40 + ["6", "4.5"], count=400)
+    rng = random.Random(partitions)
+    middles = {r[0]: rng.choice([None, None, None, Decimal(5), Decimal("5.5")]) for r in rows}
+    sizes = {r[0]: rng.randrange(9) for r in rows if rng.random() < 0.9}
+    expected = {}
+    for i, (seq, name, ts, day, price) in enumerate(rows):
+        middle = middles[seq]
+        other = middle if middle not in (None, price) else next((r[4] for r in reversed(rows[:i]) if r[1] == name and r[4] != price), price)
+        volumes = expected.setdefault((name, day, ts.hour), [0, 0, 0])
+        volumes[0 if price > other else 1 if price < other else 2] += sizes.get(seq, 0)
+    quoted = spark.createDataFrame([(s, n, ts, p, middles[s], middles[s]) for s, n, ts, _, p in rows], QUOTED)
+    known = spark.createDataFrame([(s, n, sizes[s]) for s, n, *_ in rows if s in sizes], "seq long, instrument_id string, size long")
+    got = hourly_order_flow(quoted, known, partitions).collect()
+    assert len(got) == len(expected)
+    assert {(r.instrument_id, r.trade_date, r.hour): [r.buy_volume, r.sell_volume, r.undecided_volume] for r in got} == expected
+
+
+def test_order_flow_stores_hours_and_not_ticks(spark, monkeypatch):
+    rows = [(i, "A.FR", START + dt.timedelta(minutes=i), Decimal(5 + i % 2), None, None) for i in range(200)]
+    sizes = spark.createDataFrame([(i, "A.FR", 1) for i in range(200)], "seq long, instrument_id string, size long")
+    kept = []
+    monkeypatch.setattr(order_flow, "stored", lambda df, name: kept.append(stored(df, name)) or kept[-1])
+    assert hourly_order_flow(spark.createDataFrame(rows, QUOTED), sizes, 3).count() == 4
+    assert kept and all(df.count() == 4 for df in kept)
+
+
 @pytest.mark.parametrize("block_rows", [1, 30, 10_000])
 def test_outliers_match_a_plain_search(spark, block_rows):
     rows = made_up_ticks(block_rows, ["5"] * 60 + ["5.1"] * 3 + ["9", "0.01"])

@@ -1,10 +1,10 @@
 """Who started each trade: buyers or sellers.
 
 A trade above the middle of its standing quote was started by a buyer, one below it by
-a seller.  Where the quote doesn't tell, the last move of the price does.  That move is
-carried along each instrument's ticks over range partitions, so a busy instrument is
-never one task: a window carries it inside a partition, and a table of one row per
-partition and instrument tells what a partition inherits.
+a seller.  Where the quote doesn't tell, the last move of the price does.  A window finds
+the moves inside each hour of an instrument, so ticks are sorted once.  Only an hour's
+first ticks, up to its first move, depend on earlier hours, and they share one price: their
+volume is kept apart, and the hours themselves tell which side it belongs to.
 """
 
 from __future__ import annotations
@@ -28,24 +28,36 @@ def last_price_moves(ticks: DataFrame, num_partitions: int | None = None) -> Dat
 
     ``ticks`` needs instrument_id, ts, seq and price.  The order is ts, then seq, over
     all days.  1 is higher, -1 lower, null means that no earlier price differs.
+
+    A row may also stand for successive ticks.  Then ``price`` is the first one's,
+    ``last_price`` the last one's and ``last_move`` the last move among them, if any.
+
+    Rows are cut into range partitions, so a busy instrument is never one task: a window
+    carries the moves inside a partition, and a table of one row per partition and
+    instrument tells what a partition inherits.
     """
     n = num_partitions or int(ticks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if "last_price" not in ticks.columns:
+        ticks = ticks.withColumns({"last_price": F.col("price"), "last_move": F.lit(None).cast("int")})
     placed = stored(
         ticks.repartitionByRange(n, "instrument_id", "ts", "seq").withColumn("part", F.spark_partition_id()), "moves"
     )
     inside = Window.partitionBy("part", "instrument_id").orderBy("ts", "seq")
-    own = placed.withColumn("own", move("price", F.lag("price").over(inside))).withColumn(
-        "own", F.last("own", ignorenulls=True).over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    earlier = inside.rowsBetween(Window.unboundedPreceding, -1)
+    own = placed.withColumn("step", move("price", F.lag("last_price").over(inside))).withColumn(
+        "own", F.coalesce("step", F.last(F.coalesce("last_move", "step"), ignorenulls=True).over(earlier))
     )
     blocks = own.withColumn("key", order_key("ts", "seq")).groupBy("part", "instrument_id").agg(
-        F.min_by("price", "key").alias("first_price"), F.max_by("price", "key").alias("last_price"), F.max_by("own", "key").alias("last_move")
+        F.min_by("price", "key").alias("first_price"),
+        F.max_by("last_price", "key").alias("last_price"),
+        F.max_by(F.coalesce("last_move", "own"), "key").alias("last_move"),
     )
     parts = Window.partitionBy("instrument_id").orderBy("part")
     entered = blocks.withColumn("entry", move("first_price", F.lag("last_price").over(parts)))
     carried = F.last(F.coalesce("last_move", "entry"), ignorenulls=True).over(parts.rowsBetween(Window.unboundedPreceding, -1))
     inherited = entered.select("part", "instrument_id", F.coalesce("entry", carried).alias("before"))
     joined = own.join(inherited.filter("before IS NOT NULL"), ["part", "instrument_id"], "left")
-    return joined.withColumn("moved", F.coalesce("own", "before")).drop("part", "own", "before")
+    return joined.withColumn("moved", F.coalesce("own", "before")).drop("part", "step", "own", "before", "last_price", "last_move")
 
 
 def hourly_order_flow(quoted: DataFrame, sizes: DataFrame, num_partitions: int | None = None) -> DataFrame:
@@ -55,19 +67,42 @@ def hourly_order_flow(quoted: DataFrame, sizes: DataFrame, num_partitions: int |
     seq and instrument.  Ticks of unknown size add no volume, but their prices count as
     moves.  imbalance is (buy - sell) / (buy + sell), null when both are zero.
     """
-    # Only what the quote says is carried on, not its prices, which would make up much of what is shuffled and stored.
+    # Only what the quote says is carried on, not its prices, which would make up much of what is shuffled.
     by_quote = move(F.col("price") * 2, F.col("bid") + F.col("ask")).alias("by_quote")
     sized = quoted.select("seq", "instrument_id", "ts", "price", by_quote).join(sizes, ["seq", "instrument_id"], "left")
-    sided = last_price_moves(sized, num_partitions).withColumn("side", F.coalesce("by_quote", "moved", F.lit(0)))
 
-    def volume(side: int) -> Column:
-        return F.coalesce(F.sum(F.when(F.col("side") == side, F.col("size"))), F.lit(0)).cast("bigint")
+    keys = ["instrument_id", "trade_date", "hour"]
+    inside = Window.partitionBy(*keys).orderBy("ts", "seq")
+    stepped = sized.withColumns({"trade_date": trade_date_of("ts"), "hour": hour_of("ts")}).withColumn(
+        "step", move("price", F.lag("price").over(inside))
+    )
+    moved = F.last("step", ignorenulls=True).over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    sided = stepped.withColumn("moved", moved).withColumn("side", F.coalesce("by_quote", "moved"))
+
+    def volume(ticks: Column) -> Column:
+        return F.coalesce(F.sum(F.when(ticks, F.col("size"))), F.lit(0)).cast("bigint")
+
+    # The window's order serves the aggregation too.
+    key = F.struct("ts", "seq")
+    hours = sided.groupBy(*keys).agg(
+        F.min("ts").alias("ts"), F.min("seq").alias("seq"),
+        F.min_by("price", key).alias("price"), F.max_by("price", key).alias("last_price"), F.max_by("moved", key).alias("last_move"),
+        volume(F.col("side") == 1).alias("bought"), volume(F.col("side") == -1).alias("sold"), volume(F.col("side").isNull()).alias("first"),
+    )
+    # Stored, since range partitioning reads its input twice.
+    known = last_price_moves(stored(hours, "hours"), num_partitions)
+
+    def first_if(moved: Column) -> Column:
+        return F.when(moved, F.col("first")).otherwise(0)
 
-    hours = sided.groupBy("instrument_id", trade_date_of("ts").alias("trade_date"), hour_of("ts").alias("hour")).agg(
-        volume(1).alias("buy_volume"), volume(-1).alias("sell_volume"), volume(0).alias("undecided_volume")
+    flow = known.select(
+        *keys,
+        (F.col("bought") + first_if(F.col("moved") == 1)).alias("buy_volume"),
+        (F.col("sold") + first_if(F.col("moved") == -1)).alias("sell_volume"),
+        first_if(F.col("moved").isNull()).alias("undecided_volume"),
     )
     buy, sell = F.col("buy_volume").cast("double"), F.col("sell_volume").cast("double")
-    return hours.withColumn("imbalance", F.try_divide(buy - sell, buy + sell))
+    return flow.withColumn("imbalance", F.try_divide(buy - sell, buy + sell))
 
 
 # DuckDB SQL over a view ``tick_feed`` that states each hour's volumes.
